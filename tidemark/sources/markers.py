@@ -40,3 +40,17 @@ def marked_days(spark: SparkSession, folder: str) -> list[dt.date]:
         if name.endswith(".done"):
             days.append(dt.date.fromisoformat(name[: -len(".done")]))
     return sorted(days)
+
+
+def mark_name(spark: SparkSession, folder: str, name: str) -> None:
+    fs, hpath = _fs(spark, f"{folder.rstrip('/')}/{name}.done")
+    fs.create(hpath, True).close()
+
+
+def marked_names(spark: SparkSession, folder: str) -> list[str]:
+    fs, hpath = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return sorted(
+        s.getPath().getName()[: -len(".done")] for s in fs.listStatus(hpath) if s.getPath().getName().endswith(".done")
+    )
