@@ -161,10 +161,13 @@ def compact_reasons(parent_known: Column) -> Column:
     any_blank = F.lit(False)
     for f in COMPACT_REQUIRED_FIELDS:
         any_blank = any_blank | blank(f)
-    return F.array_compact(
-        F.array(
-            F.when(any_blank, F.lit(COMPACT_REQUIRED)),
-            F.when(~rules.cep_basic_ok("cep"), F.lit(COMPACT_CEP_INVALID)),
-            F.when(F.col("id_cliente").isNull() | parent_known.isNull(), F.lit(COMPACT_OWNER_UNKNOWN)),
-        )
+    none = F.array().cast("array<string>")
+
+    def reason(fails: Column, text: str) -> Column:
+        return F.when(fails, F.array(F.lit(text))).otherwise(none)
+
+    return F.concat(
+        reason(any_blank, COMPACT_REQUIRED),
+        reason(~rules.cep_basic_ok("cep"), COMPACT_CEP_INVALID),
+        reason(F.col("id_cliente").isNull() | parent_known.isNull(), COMPACT_OWNER_UNKNOWN),
     )

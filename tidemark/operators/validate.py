@@ -10,6 +10,11 @@ annotated frame without another pass over the input:
 
 No step shuffles, so validation scales with the number of input partitions.
 Users extend a preset by appending any boolean ``Column`` as a new ``Check``.
+
+The failure list is a ``concat`` of one-element arrays, one per failed check,
+rather than a filter over an array: higher-order functions (lambdas) fall
+out of whole-stage code generation and would drag every rule inside them
+into interpreted evaluation.
 """
 
 from __future__ import annotations
@@ -19,8 +24,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 FAILURES = "_failures"
+FAILURE_TYPE = T.StructType([
+    T.StructField("campo", T.StringType()),
+    T.StructField("valor", T.StringType()),
+    T.StructField("motivo", T.StringType()),
+])
+
+
+def no_failures() -> Column:
+    return F.array().cast(T.ArrayType(FAILURE_TYPE))
 
 
 @dataclass(frozen=True)
@@ -33,21 +48,20 @@ class Check:
     value: Column | None = None
 
     def failure(self) -> Column:
+        """A one-element array holding this failure, or an empty array."""
         value = F.col(self.field) if self.value is None else self.value
-        return F.when(
-            self.fails,
-            F.struct(
-                F.lit(self.field).alias("campo"),
-                value.cast("string").alias("valor"),
-                F.lit(self.reason).alias("motivo"),
-            ),
+        record = F.struct(
+            F.lit(self.field).alias("campo"),
+            value.cast("string").alias("valor"),
+            F.lit(self.reason).alias("motivo"),
         )
+        return F.when(self.fails, F.array(record)).otherwise(no_failures())
 
 
 def annotate(df: DataFrame, checks: Sequence[Check], typed: Mapping[str, Column] | None = None) -> DataFrame:
     """Attach ``_failures`` (array of campo/valor/motivo, in check order) and
     the typed form of each column in ``typed`` as ``_typed_<name>``."""
-    out = df.withColumn(FAILURES, F.array_compact(F.array(*[c.failure() for c in checks])))
+    out = df.withColumn(FAILURES, F.concat(*[c.failure() for c in checks]))
     if typed:
         out = out.withColumns({f"_typed_{k}": v for k, v in typed.items()})
     return out
@@ -62,9 +76,8 @@ def failure_records(
 ) -> DataFrame:
     """One row per failed check: keep..., linha, entidade, campo, valor, motivo, trailing..."""
     linha = F.col("linha_arquivo") if row_number is None else row_number
-    exploded = annotated.where(F.size(FAILURES) > 0).select(
-        *keep, linha.alias("linha"), *trailing, F.explode(FAILURES).alias("_f")
-    )
+    # Rows without failures explode to nothing, so no filter is needed.
+    exploded = annotated.select(*keep, linha.alias("linha"), *trailing, F.explode(FAILURES).alias("_f"))
     return exploded.select(
         *keep,
         "linha",
@@ -89,6 +102,6 @@ def failing_rows(annotated: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``erros`` in check order (duplicates kept)."""
     return annotated.where(F.size(FAILURES) > 0).select(
         *columns,
-        F.transform(FAILURES, lambda f: f["campo"]).alias("campos"),
-        F.transform(FAILURES, lambda f: f["motivo"]).alias("erros"),
+        F.col(f"{FAILURES}.campo").alias("campos"),
+        F.col(f"{FAILURES}.motivo").alias("erros"),
     )

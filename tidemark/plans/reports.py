@@ -58,35 +58,32 @@ def rejection_rate_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
-def _on_field(field: str):
-    return lambda x: x["campo"] == F.lit(field)
-
-
 def field_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per entity and required field: distinct rows, rows blank in it and rows
-    failing any other rule on it. One pass and one global aggregate per
-    entity; the per-field rows are unpivoted from that single row."""
+    failing any other rule on it.
+
+    Each check names one (field, reason) pair and the non-required checks
+    name distinct fields, so a row has at most one blank record and at most
+    one other record per field: counting records counts rows.
+    """
     judged_c, judged_e = _judged(spark, data_dir)
     out = []
     for entity, judged, fields in (
         ("clientes", judged_c, presets.CLIENTES_REQUIRED),
         ("enderecos", judged_e, presets.ENDERECOS_REQUIRED),
     ):
-        aggs = [F.count("*").alias("total")]
-        for f in fields:
-            mine = F.filter(FAILURES, _on_field(f))
-            aggs.append(F.count_if(F.exists(mine, lambda x: x["motivo"] == F.lit(presets.REQUIRED))).alias(f"b_{f}"))
-            aggs.append(F.count_if(F.exists(mine, lambda x: x["motivo"] != F.lit(presets.REQUIRED))).alias(f"i_{f}"))
-        one = judged.agg(*aggs)
-        stacked = one.select(
-            "total",
-            F.explode(F.array(*[
-                F.struct(F.lit(f).alias("campo"), F.col(f"b_{f}").alias("em_branco"), F.col(f"i_{f}").alias("invalidos"))
-                for f in fields
-            ])).alias("s"),
+        total = judged.groupBy(F.lit(entity).alias("entidade")).agg(F.count("*").alias("total"))
+        records = failure_records(judged, entity).groupBy("campo").agg(
+            F.count_if(F.col("motivo") == presets.REQUIRED).alias("em_branco"),
+            F.count_if(F.col("motivo") != presets.REQUIRED).alias("invalidos"),
         )
-        out.append(stacked.select(
-            F.lit(entity).alias("entidade"), "s.campo", "total", "s.em_branco", "s.invalidos"
+        # The required fields form a fixed list; broadcast it as the row set.
+        wanted = spark.createDataFrame([(entity, f) for f in fields], "entidade string, campo string")
+        per_field = F.broadcast(wanted).join(records, "campo", "left").join(F.broadcast(total), "entidade", "left")
+        out.append(per_field.select(
+            "entidade", "campo", "total",
+            F.coalesce("em_branco", F.lit(0)).cast("bigint").alias("em_branco"),
+            F.coalesce("invalidos", F.lit(0)).cast("bigint").alias("invalidos"),
         ))
     return out[0].unionByName(out[1])
 

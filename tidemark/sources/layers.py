@@ -11,6 +11,11 @@ Layout under a root folder (any Hadoop file system URI):
 Day partitions are replaced with dynamic partition overwrite: only the days
 present in the written frame change, a rerun of a day replaces exactly that
 day, and an empty frame leaves every partition as it was.
+
+Partitioned writes go through a ``rebalance`` hint on the partition columns:
+with adaptive execution the rows of each day are gathered into few files,
+small days share a task and a very large day is split over several tasks,
+instead of every task writing a small file for every day it holds.
 """
 
 from __future__ import annotations
@@ -69,7 +74,7 @@ def layer_path(root: str, *parts: str) -> str:
 def replace_day_partitions(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = (DAY,)) -> None:
     """Write ``df`` partitioned by day, replacing only the days it contains."""
     (
-        df.write.format(fmt)
+        df.hint("rebalance", *partition_by).write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -79,7 +84,7 @@ def replace_day_partitions(df: DataFrame, path: str, fmt: str = "parquet", parti
 
 def append_day_partitions(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = (DAY,)) -> None:
     """Append ``df`` partitioned by day; a rerun adds its rows again."""
-    df.write.format(fmt).mode("append").partitionBy(*partition_by).save(path)
+    df.hint("rebalance", *partition_by).write.format(fmt).mode("append").partitionBy(*partition_by).save(path)
 
 
 def write_rejection_log(records: DataFrame, path: str, append: bool = False) -> None:
@@ -90,6 +95,7 @@ def write_rejection_log(records: DataFrame, path: str, append: bool = False) ->
     """
     writer = (
         records.select("arquivo", "linha", "campo", "valor", "motivo", "entidade", DAY)
+        .hint("rebalance", "entidade", DAY)
         .write.format("json")
         .option("ignoreNullFields", "false")
         .option("encoding", "UTF-8")
