@@ -16,15 +16,17 @@ from pyspark.sql import types as T
 from tidemark.operators.mart import MART_COLUMNS, STATE_MART_COLUMNS, build_mart
 from tidemark.plans.stage import snapshots
 from tidemark.sources import layers
-from tidemark.workspace import new_run_dir
+from tidemark.workspace import materialize, new_run_dir
 
 DEFAULT_AS_OF = "2026-04-01"
 
 
 def mart_frame(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """The mart computed from the feeds, not stored."""
+    """The mart computed from the feeds. The snapshots (one row per key,
+    much smaller than the feeds) are materialized once in the checkpoint
+    folder, because the mart reads each of them in two branches."""
     snap_c, snap_e = snapshots(spark, data_dir)
-    return build_mart(snap_c, snap_e, as_of).select(*MART_COLUMNS)
+    return build_mart(materialize(snap_c), materialize(snap_e), as_of).select(*MART_COLUMNS)
 
 
 def mart_build(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:

@@ -19,14 +19,14 @@ from tidemark.operators.mart import completed_years, as_date, calendar_age
 from tidemark.operators.validate import FAILURES, failure_records
 from tidemark.plans.mart import DEFAULT_AS_OF, mart_frame
 from tidemark.plans.stage import snapshots, valid_feeds
-from tidemark.plans.validation import clientes_valid_standard, judge_feeds
+from tidemark.plans.validation import clientes_valid_standard, judge_feeds_at
 from tidemark.sources import feeds
 
 DAY = "data_processamento"
 
 
 def _judged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return judge_feeds(feeds.clientes(spark, data_dir), feeds.enderecos(spark, data_dir))
+    return judge_feeds_at(spark, data_dir)
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

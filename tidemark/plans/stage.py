@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.latest import snapshot
 from tidemark.plans import ingestion
-from tidemark.plans.validation import judge_feeds, valid_clientes_of
+from tidemark.plans.validation import judge_feeds_at, valid_clientes_of
 from tidemark.operators.validate import passing
 from tidemark.sources import feeds, layers
 from tidemark.sources.feeds import ENDERECOS_COLUMNS
@@ -38,7 +38,7 @@ def address_snapshot(valid_enderecos: DataFrame, updated_at: Column | None = Non
 
 def valid_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Valid typed customer and address rows of every day."""
-    judged_c, judged_e = judge_feeds(feeds.clientes(spark, data_dir), feeds.enderecos(spark, data_dir))
+    judged_c, judged_e = judge_feeds_at(spark, data_dir)
     return valid_clientes_of(judged_c), passing(judged_e, ENDERECOS_COLUMNS)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.parse import normalize_status, parse_date_prefix, parse_datetime, parse_key
 from tidemark.functions import rules
 from tidemark.operators import presets
-from tidemark.operators.validate import annotate, failing_rows, failure_records, passing
+from tidemark.operators.validate import FAILURES, annotate, failing_rows, failure_records, passing
 from tidemark.sources import feeds
 from tidemark.sources.feeds import CLIENTES_COLUMNS, ENDERECOS_COLUMNS
 
@@ -32,21 +32,46 @@ def customer_keys_of(valid_clientes: DataFrame) -> DataFrame:
     return valid_clientes.select(DAY, "id_cliente").distinct()
 
 
-def judge_feeds(clientes_rows: DataFrame, enderecos_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def customer_keys(clientes_rows: DataFrame) -> DataFrame:
+    """Distinct (day, id_cliente) of valid customer rows.
+
+    Validity does not depend on repeats, so the raw feed can be used as it
+    is: rows are judged, filtered and reduced to keys with a partial
+    aggregate, and only the keys are shuffled."""
+    judged = presets.judge_clientes(clientes_rows)
+    return judged.where(F.size(FAILURES) == 0).select(DAY, F.col("_typed_id_cliente").alias("id_cliente")).distinct()
+
+
+def judge_feeds(clientes_rows: DataFrame, enderecos_rows: DataFrame,
+                clientes_for_keys: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Judge both feeds under the standard rules; owners are checked against
-    the valid customers of the same processing day."""
+    the valid customers of the same processing day.
+
+    ``clientes_for_keys``: the customer rows to take the owner keys from, by
+    default ``clientes_rows``; pass the raw feed to skip its row distinct."""
     judged_c = presets.judge_clientes(clientes_rows)
-    keys = customer_keys_of(valid_clientes_of(judged_c))
+    keys = customer_keys(clientes_rows if clientes_for_keys is None else clientes_for_keys)
     judged_e = presets.judge_enderecos(enderecos_rows, keys)
     return judged_c, judged_e
 
 
+def raw_clientes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.read_feed(spark, feeds.table_path(data_dir, "clientes"), "clientes")
+
+
+def judge_feeds_at(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Judge both feeds of ``data_dir``."""
+    return judge_feeds(
+        feeds.clientes(spark, data_dir), feeds.enderecos(spark, data_dir), raw_clientes(spark, data_dir)
+    )
+
+
 def judged_clientes(spark: SparkSession, data_dir: str) -> DataFrame:
     return presets.judge_clientes(feeds.clientes(spark, data_dir))
 
 
 def judged_enderecos(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, judged_e = judge_feeds(feeds.clientes(spark, data_dir), feeds.enderecos(spark, data_dir))
+    _, judged_e = judge_feeds_at(spark, data_dir)
     return judged_e
 
 
@@ -70,7 +95,7 @@ def clientes_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the distinct customer keys with at least one valid row."""
-    return customer_keys_of(clientes_valid_standard(spark, data_dir))
+    return customer_keys(raw_clientes(spark, data_dir))
 
 
 def enderecos_valid_standard(spark: SparkSession, data_dir: str) -> DataFrame:

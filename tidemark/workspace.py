@@ -34,3 +34,11 @@ def ensure_context_checkpoint_dir(spark: SparkSession) -> None:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/tidemark/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and return a frame
+    reading it, so several consumers do not each recompute its lineage.
+    Reliable checkpoints survive the loss of the executors that made them."""
+    ensure_context_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
