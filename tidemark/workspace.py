@@ -8,15 +8,25 @@ has to be cleared before a run.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder.
+
+    A session in local mode without one gets a fresh folder on the local
+    disk, which is then the only machine. Anywhere else a missing setting is
+    an error, since a machine-local folder would not be shared.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "No shared work folder: set spark.checkpoint.dir (or call "
