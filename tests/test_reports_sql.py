@@ -4,7 +4,8 @@ statements, on the sample tables and on the copy with nulls and repeats."""
 import pytest
 
 from tests.compare import assert_same_rows
-from tidemark.plans import history, profiles, reports, validation
+from tidemark.plans import history, ingestion, mart, profiles, refresh, reports, validation
+from tidemark.plans import validation_sql
 from tidemark.plans import reports_sql as sql
 
 CASES = [
@@ -48,3 +49,29 @@ CASES = [
 def test_report_matches_sql(spark, data_root, folder, query, statement):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(query(spark, data_dir), data_dir, statement)
+
+
+JOB_CASES = [
+    (history.stage_changes_between_days, sql.STAGE_CHANGES_BETWEEN_DAYS),
+    (history.clientes_history_scd2, sql.CLIENTES_HISTORY_SCD2),
+    (history.enderecos_history_scd2, sql.ENDERECOS_HISTORY_SCD2),
+    (history.address_owner_changes, sql.ADDRESS_OWNER_CHANGES),
+    (validation.clientes_typed_projection, sql.CLIENTES_TYPED_PROJECTION),
+    (validation.clientes_rejected_rows, sql.CLIENTES_REJECTED_ROWS),
+    (validation.enderecos_rejected_rows, sql.ENDERECOS_REJECTED_ROWS),
+    (mart.mart_build_by_state, sql.STATE_MART),
+    (refresh.raw_partition_publish, sql.RAW_PARTITION_PUBLISH),
+    (refresh.raw_history_merged_schema, validation_sql.CLIENTES_VALID_STANDARD),
+    (ingestion.raw_ingestion_daily, sql.RAW_INGESTION_DAILY),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("query,statement", JOB_CASES, ids=[c[0].__name__ for c in JOB_CASES])
+def test_job_matches_sql(spark, data_root, folder, query, statement):
+    data_dir = f"{data_root}/{folder}"
+    assert_same_rows(query(spark, data_dir), data_dir, statement)
+
+
+def test_export_matches_sql(spark, sf0001):
+    assert_same_rows(mart.mart_catalog_export(spark, sf0001), sf0001, sql.MART_CATALOG_EXPORT)

@@ -317,3 +317,144 @@ SELECT entidade, data_processamento, taxa, media, desvio,
        taxa > media + 3 * desvio AND taxa > media + 0.01 AS anomalo
 FROM w WHERE n >= 7
 """
+
+_STATE_MART_COLUMNS = (
+    "id_cliente, id_endereco, nome, email, cpf, data_nascimento, status, cep, logradouro, numero, bairro, cidade, "
+    "estado, idade"
+)
+
+# The state-partitioned mart, the full refresh and the incremental mart all
+# hold the mart's rows in these columns.
+STATE_MART = f"SELECT {_STATE_MART_COLUMNS} FROM ({v.MART})"
+
+RAW_PARTITION_PUBLISH = f"""
+SELECT * FROM ({v.CLIENTES_VALID_STANDARD}) WHERE data_processamento = DATE '2026-02-15'
+"""
+
+RAW_INGESTION_DAILY = f"""
+WITH c AS ({v.CLIENTES_VALID_STANDARD}), e AS ({v.ENDERECOS_VALID_STANDARD}),
+cr AS ({v.CLIENTES_REJECTIONS_STANDARD}), er AS ({v.ENDERECOS_REJECTIONS_STANDARD}),
+days AS (SELECT data_processamento FROM clientes UNION SELECT data_processamento FROM enderecos)
+SELECT d.data_processamento,
+  (SELECT count(*) FROM c WHERE c.data_processamento = d.data_processamento) AS clientes_rows,
+  (SELECT count(*) FROM e WHERE e.data_processamento = d.data_processamento) AS enderecos_rows,
+  (SELECT count(*) FROM cr WHERE cr.data_processamento = d.data_processamento) AS clientes_errors,
+  (SELECT count(*) FROM er WHERE er.data_processamento = d.data_processamento) AS enderecos_errors
+FROM days d
+"""
+
+STREAMING_REJECTION_COUNTS = f"""
+SELECT data_processamento, entidade, motivo, count(*) AS registros FROM {_RECORDS} r GROUP BY 1, 2, 3
+"""
+
+STAGE_CHANGES_BETWEEN_DAYS = f"""
+WITH valid AS ({v.CLIENTES_VALID_STANDARD}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id_cliente ORDER BY data_evento DESC, data_processamento DESC,
+                               arquivo DESC, linha_arquivo DESC) AS rn
+  FROM valid WHERE data_processamento <= DATE '2026-03-15'),
+ranked_old AS (
+  SELECT *, row_number() OVER (PARTITION BY id_cliente ORDER BY data_evento DESC, data_processamento DESC,
+                               arquivo DESC, linha_arquivo DESC) AS rn
+  FROM valid WHERE data_processamento <= DATE '2026-02-15'),
+d2 AS (SELECT * FROM ranked WHERE rn = 1), d1 AS (SELECT * FROM ranked_old WHERE rn = 1)
+SELECT d2.id_cliente,
+  CASE WHEN d1.id_cliente IS NULL THEN 'novo' ELSE 'alterado' END AS tipo,
+  d2.nome, d2.email, d2.cpf, d2.data_nascimento, d2.status, d2.data_evento
+FROM d2 LEFT JOIN d1 ON d1.id_cliente = d2.id_cliente
+WHERE d1.id_cliente IS NULL
+   OR d2.nome IS DISTINCT FROM d1.nome OR d2.email IS DISTINCT FROM d1.email OR d2.cpf IS DISTINCT FROM d1.cpf
+   OR d2.data_nascimento IS DISTINCT FROM d1.data_nascimento OR d2.status IS DISTINCT FROM d1.status
+   OR d2.data_evento IS DISTINCT FROM d1.data_evento
+"""
+
+
+def _scd2(valid_sql: str, key: str, tracked: list[str]) -> str:
+    same = " AND ".join(f"{c} IS NOT DISTINCT FROM lag({c}) OVER w" for c in tracked)
+    cols = ", ".join(tracked)
+    return f"""
+WITH valid AS ({valid_sql}),
+marked AS (
+  SELECT {key}, {cols}, data_evento, data_processamento, arquivo, linha_arquivo,
+         row_number() OVER w = 1 OR NOT ({same}) AS keep
+  FROM valid
+  WINDOW w AS (PARTITION BY {key} ORDER BY data_evento, data_processamento, arquivo, linha_arquivo)),
+kept AS (SELECT * FROM marked WHERE keep)
+SELECT {key},
+  CAST(row_number() OVER k AS INTEGER) AS versao, {cols},
+  data_evento AS valido_de, lead(data_evento) OVER k AS valido_ate, lead(data_evento) OVER k IS NULL AS atual
+FROM kept
+WINDOW k AS (PARTITION BY {key} ORDER BY data_evento, data_processamento, arquivo, linha_arquivo)
+"""
+
+
+CLIENTES_HISTORY_SCD2 = _scd2(
+    v.CLIENTES_VALID_STANDARD, "id_cliente", ["nome", "email", "cpf", "data_nascimento", "status"]
+)
+
+ENDERECOS_HISTORY_SCD2 = _scd2(
+    v.ENDERECOS_VALID_STANDARD, "id_endereco", ["id_cliente", "cep", "logradouro", "numero", "bairro", "cidade", "estado"]
+)
+
+ADDRESS_OWNER_CHANGES = f"""
+WITH valid AS ({v.ENDERECOS_VALID_STANDARD}),
+o AS (
+  SELECT id_endereco, id_cliente,
+         first_value(id_cliente) OVER w AS primeiro,
+         last_value(id_cliente) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS atual,
+         CASE WHEN lag(id_cliente) OVER w IS DISTINCT FROM id_cliente AND row_number() OVER w > 1 THEN 1 ELSE 0 END
+           AS muda
+  FROM valid
+  WINDOW w AS (PARTITION BY id_endereco ORDER BY data_evento, data_processamento, arquivo, linha_arquivo))
+SELECT id_endereco, count(DISTINCT id_cliente) AS proprietarios, any_value(primeiro) AS primeiro,
+       any_value(atual) AS atual, CAST(sum(muda) AS BIGINT) AS mudancas
+FROM o GROUP BY id_endereco HAVING count(DISTINCT id_cliente) >= 2
+"""
+
+CLIENTES_TYPED_PROJECTION = f"""
+WITH {_WS_CTE},
+t AS (SELECT *, {_s('id_cliente')} AS s_id, lower({_s('status')}) AS s_status,
+             substr(data_nascimento, 1, 10) AS s_birth,
+             regexp_replace({_s('data_evento')}, '{v._WS_CLASS}+', ' ', 'g') AS e
+      FROM clientes)
+SELECT arquivo, linha_arquivo,
+  CASE WHEN regexp_full_match(s_id, '[+-]?[0-9]+') THEN try_cast(s_id AS BIGINT) END AS id_cliente,
+  nome, email, cpf,
+  CASE WHEN {_date_ok('s_birth')} THEN CAST(s_birth AS DATE) END AS data_nascimento,
+  CASE WHEN s_status IN ('ativo', 'inativo', 'suspenso') THEN s_status END AS status,
+  CASE WHEN regexp_full_match(e, '{_DATE} [0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}') AND substr(e, 1, 4) <> '0000'
+        AND try_cast(split_part(e, ' ', 1) AS DATE) IS NOT NULL
+        AND try_cast(split_part(split_part(e, ' ', 2), ':', 1) AS INTEGER) < 24
+        AND try_cast(split_part(split_part(e, ' ', 2), ':', 2) AS INTEGER) < 60
+        AND try_cast(split_part(split_part(e, ' ', 2), ':', 3) AS INTEGER) < 60
+       THEN CAST(strptime(e, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) END AS data_evento,
+  canal, data_processamento
+FROM t
+"""
+
+
+def _rejected_rows(records_sql: str, source: str, columns: str) -> str:
+    return f"""
+WITH r AS ({records_sql}),
+lists AS (SELECT arquivo, linha, list(campo ORDER BY ordem) AS campos, list(motivo ORDER BY ordem) AS erros
+          FROM r GROUP BY arquivo, linha)
+SELECT {columns}, l.campos, l.erros
+FROM (SELECT DISTINCT * FROM {source}) s JOIN lists l ON l.arquivo = s.arquivo AND l.linha = s.linha_arquivo
+"""
+
+
+CLIENTES_REJECTED_ROWS = _rejected_rows(
+    v.CLIENTES_REJECTIONS_STANDARD_ORDERED, "clientes",
+    "s.arquivo, s.linha_arquivo, s.id_cliente, s.nome, s.email, s.cpf, s.data_nascimento, s.status, s.data_evento, "
+    "s.canal, s.data_processamento",
+)
+
+ENDERECOS_REJECTED_ROWS = _rejected_rows(
+    v.ENDERECOS_REJECTIONS_STANDARD_ORDERED, "enderecos",
+    "s.arquivo, s.linha_arquivo, s.id_endereco, s.id_cliente, s.cep, s.logradouro, s.numero, s.bairro, s.cidade, "
+    "s.estado, s.data_evento, s.complemento, s.data_processamento",
+)
+
+MART_CATALOG_EXPORT = f"""
+SELECT {", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in _STATE_MART_COLUMNS.split(", "))} FROM ({STATE_MART})
+"""

@@ -62,25 +62,29 @@ c_valid AS (
 
 _REQ = "campo obrigatório ausente/vazio"
 
-CLIENTES_REJECTIONS_STANDARD = f"""
+CLIENTES_REJECTIONS_STANDARD_ORDERED = f"""
 WITH {CLIENTES_FLAGS_CTE}
-SELECT arquivo, linha_arquivo AS linha, 'clientes' AS entidade, campo, valor, motivo, data_processamento FROM (
-  SELECT *, 'id_cliente' AS campo, id_cliente AS valor, '{_REQ}' AS motivo FROM c_flags WHERE b_id
-  UNION ALL SELECT *, 'nome', nome, '{_REQ}' FROM c_flags WHERE b_nome
-  UNION ALL SELECT *, 'email', email, '{_REQ}' FROM c_flags WHERE b_email
-  UNION ALL SELECT *, 'cpf', cpf, '{_REQ}' FROM c_flags WHERE b_cpf
-  UNION ALL SELECT *, 'data_nascimento', data_nascimento, '{_REQ}' FROM c_flags WHERE b_birth
-  UNION ALL SELECT *, 'status', status, '{_REQ}' FROM c_flags WHERE b_status
-  UNION ALL SELECT *, 'data_evento', data_evento, '{_REQ}' FROM c_flags WHERE b_event
-  UNION ALL SELECT *, 'cpf', cpf, 'CPF inválido (formato XXX.XXX.XXX-XX)' FROM c_flags WHERE f_cpf
-  UNION ALL SELECT *, 'email', email, 'e-mail inválido' FROM c_flags WHERE f_email
-  UNION ALL SELECT *, 'data_nascimento', data_nascimento, 'data inválida (YYYY-MM-DD)' FROM c_flags WHERE f_birth
-  UNION ALL SELECT *, 'status', status, 'status inválido (ativo|inativo|suspenso)' FROM c_flags WHERE f_status
-  UNION ALL SELECT *, 'data_evento', data_evento, 'data_evento inválido (YYYY-MM-DD HH:MM:SS)' FROM c_flags WHERE f_event
-  UNION ALL SELECT *, 'id_cliente', id_cliente, 'chave inválida (inteiro)' FROM c_flags WHERE f_key AND NOT b_id
+SELECT ordem, arquivo, linha_arquivo AS linha, 'clientes' AS entidade, campo, valor, motivo, data_processamento FROM (
+  SELECT *, 1 AS ordem, 'id_cliente' AS campo, id_cliente AS valor, '{_REQ}' AS motivo FROM c_flags WHERE b_id
+  UNION ALL SELECT *, 2 AS ordem, 'nome', nome, '{_REQ}' FROM c_flags WHERE b_nome
+  UNION ALL SELECT *, 3 AS ordem, 'email', email, '{_REQ}' FROM c_flags WHERE b_email
+  UNION ALL SELECT *, 4 AS ordem, 'cpf', cpf, '{_REQ}' FROM c_flags WHERE b_cpf
+  UNION ALL SELECT *, 5 AS ordem, 'data_nascimento', data_nascimento, '{_REQ}' FROM c_flags WHERE b_birth
+  UNION ALL SELECT *, 6 AS ordem, 'status', status, '{_REQ}' FROM c_flags WHERE b_status
+  UNION ALL SELECT *, 7 AS ordem, 'data_evento', data_evento, '{_REQ}' FROM c_flags WHERE b_event
+  UNION ALL SELECT *, 8 AS ordem, 'cpf', cpf, 'CPF inválido (formato XXX.XXX.XXX-XX)' FROM c_flags WHERE f_cpf
+  UNION ALL SELECT *, 9 AS ordem, 'email', email, 'e-mail inválido' FROM c_flags WHERE f_email
+  UNION ALL SELECT *, 10 AS ordem, 'data_nascimento', data_nascimento, 'data inválida (YYYY-MM-DD)' FROM c_flags WHERE f_birth
+  UNION ALL SELECT *, 11 AS ordem, 'status', status, 'status inválido (ativo|inativo|suspenso)' FROM c_flags WHERE f_status
+  UNION ALL SELECT *, 12 AS ordem, 'data_evento', data_evento, 'data_evento inválido (YYYY-MM-DD HH:MM:SS)' FROM c_flags WHERE f_event
+  UNION ALL SELECT *, 13 AS ordem, 'id_cliente', id_cliente, 'chave inválida (inteiro)' FROM c_flags WHERE f_key AND NOT b_id
 )
 """
 
+CLIENTES_REJECTIONS_STANDARD = f"""
+SELECT arquivo, linha, entidade, campo, valor, motivo, data_processamento FROM ({CLIENTES_REJECTIONS_STANDARD_ORDERED})
+"""
+
 CLIENTES_VALID_STANDARD = f"""
 WITH {CLIENTES_FLAGS_CTE}
 SELECT * FROM c_valid
@@ -142,27 +146,31 @@ e_valid AS (
              OR f_cep OR f_uf OR f_owner OR f_event OR (f_key AND NOT b_id))
 )"""
 
-ENDERECOS_REJECTIONS_STANDARD = f"""
+ENDERECOS_REJECTIONS_STANDARD_ORDERED = f"""
 WITH {ENDERECOS_FLAGS_CTE}
-SELECT arquivo, linha_arquivo AS linha, 'enderecos' AS entidade, campo, valor, motivo, data_processamento FROM (
-  SELECT *, 'id_endereco' AS campo, id_endereco AS valor, '{_REQ}' AS motivo FROM e_flags WHERE b_id
-  UNION ALL SELECT *, 'id_cliente', id_cliente, '{_REQ}' FROM e_flags WHERE b_owner
-  UNION ALL SELECT *, 'cep', cep, '{_REQ}' FROM e_flags WHERE b_cep
-  UNION ALL SELECT *, 'logradouro', logradouro, '{_REQ}' FROM e_flags WHERE b_logradouro
-  UNION ALL SELECT *, 'numero', numero, '{_REQ}' FROM e_flags WHERE b_numero
-  UNION ALL SELECT *, 'bairro', bairro, '{_REQ}' FROM e_flags WHERE b_bairro
-  UNION ALL SELECT *, 'cidade', cidade, '{_REQ}' FROM e_flags WHERE b_cidade
-  UNION ALL SELECT *, 'estado', estado, '{_REQ}' FROM e_flags WHERE b_estado
-  UNION ALL SELECT *, 'data_evento', data_evento, '{_REQ}' FROM e_flags WHERE b_event
-  UNION ALL SELECT *, 'cep', cep, 'CEP inválido (XXXXX-XXX ou XXXXXXXX)' FROM e_flags WHERE f_cep
-  UNION ALL SELECT *, 'estado', estado, 'UF inválida (2 letras)' FROM e_flags WHERE f_uf
-  UNION ALL SELECT *, 'id_cliente', id_cliente, 'integridade referencial: id_cliente inexistente em clientes'
+SELECT ordem, arquivo, linha_arquivo AS linha, 'enderecos' AS entidade, campo, valor, motivo, data_processamento FROM (
+  SELECT *, 1 AS ordem, 'id_endereco' AS campo, id_endereco AS valor, '{_REQ}' AS motivo FROM e_flags WHERE b_id
+  UNION ALL SELECT *, 2 AS ordem, 'id_cliente', id_cliente, '{_REQ}' FROM e_flags WHERE b_owner
+  UNION ALL SELECT *, 3 AS ordem, 'cep', cep, '{_REQ}' FROM e_flags WHERE b_cep
+  UNION ALL SELECT *, 4 AS ordem, 'logradouro', logradouro, '{_REQ}' FROM e_flags WHERE b_logradouro
+  UNION ALL SELECT *, 5 AS ordem, 'numero', numero, '{_REQ}' FROM e_flags WHERE b_numero
+  UNION ALL SELECT *, 6 AS ordem, 'bairro', bairro, '{_REQ}' FROM e_flags WHERE b_bairro
+  UNION ALL SELECT *, 7 AS ordem, 'cidade', cidade, '{_REQ}' FROM e_flags WHERE b_cidade
+  UNION ALL SELECT *, 8 AS ordem, 'estado', estado, '{_REQ}' FROM e_flags WHERE b_estado
+  UNION ALL SELECT *, 9 AS ordem, 'data_evento', data_evento, '{_REQ}' FROM e_flags WHERE b_event
+  UNION ALL SELECT *, 10 AS ordem, 'cep', cep, 'CEP inválido (XXXXX-XXX ou XXXXXXXX)' FROM e_flags WHERE f_cep
+  UNION ALL SELECT *, 11 AS ordem, 'estado', estado, 'UF inválida (2 letras)' FROM e_flags WHERE f_uf
+  UNION ALL SELECT *, 12 AS ordem, 'id_cliente', id_cliente, 'integridade referencial: id_cliente inexistente em clientes'
     FROM e_flags WHERE f_owner
-  UNION ALL SELECT *, 'data_evento', data_evento, 'data_evento inválido (YYYY-MM-DD HH:MM:SS)' FROM e_flags WHERE f_event
-  UNION ALL SELECT *, 'id_endereco', id_endereco, 'chave inválida (inteiro)' FROM e_flags WHERE f_key AND NOT b_id
+  UNION ALL SELECT *, 13 AS ordem, 'data_evento', data_evento, 'data_evento inválido (YYYY-MM-DD HH:MM:SS)' FROM e_flags WHERE f_event
+  UNION ALL SELECT *, 14 AS ordem, 'id_endereco', id_endereco, 'chave inválida (inteiro)' FROM e_flags WHERE f_key AND NOT b_id
 )
 """
 
+ENDERECOS_REJECTIONS_STANDARD = f"""
+SELECT arquivo, linha, entidade, campo, valor, motivo, data_processamento FROM ({ENDERECOS_REJECTIONS_STANDARD_ORDERED})
+"""
+
 ENDERECOS_VALID_STANDARD = f"""
 WITH {ENDERECOS_FLAGS_CTE}
 SELECT * FROM e_valid
