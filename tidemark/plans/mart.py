@@ -93,10 +93,19 @@ def register_table(spark: SparkSession, path: str, name: str | None = None) -> s
     return name
 
 
+CSV_OPTIONS = {
+    "header": "true",
+    # The CSV writer trims values unless told not to; padded text must
+    # survive the export as it is.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def export_csv(spark: SparkSession, query: str, path: str) -> None:
     """Run ``query`` and write every row of its result as CSV with a header.
     A failing query raises before anything is written."""
-    spark.sql(query).write.mode("overwrite").option("header", True).csv(path)
+    spark.sql(query).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def mart_catalog_export(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
@@ -109,4 +118,4 @@ def mart_catalog_export(spark: SparkSession, data_dir: str, as_of: dt.date | str
     csv_path = layers.layer_path(root, "export")
     export_csv(spark, f"SELECT {', '.join(STATE_MART_COLUMNS)} FROM {name}", csv_path)
     text_schema = T.StructType([T.StructField(c, T.StringType()) for c in STATE_MART_COLUMNS])
-    return spark.read.option("header", True).schema(text_schema).csv(csv_path)
+    return spark.read.options(**CSV_OPTIONS).schema(text_schema).csv(csv_path)
