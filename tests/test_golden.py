@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from tests import golden
 from tidemark.operators.latest import snapshot

@@ -74,3 +74,17 @@ def test_incremental_mart_equals_full_build(spark, sf0001):
     got = incremental.mart_incremental_refresh(spark, sf0001)
     expected = mart.mart_frame(spark, sf0001).select(*STATE_MART_COLUMNS)
     assert rows_of(got) == rows_of(expected)
+
+
+def test_append_adds_and_replace_does_not(spark):
+    root = new_run_dir(spark, "test-append")
+    rows = spark.createDataFrame([(1, dt.date(2026, 1, 1)), (2, dt.date(2026, 1, 2))], "v int, data_processamento date")
+    layers.append_day_partitions(rows, root)
+    layers.append_day_partitions(rows, root)
+    assert spark.read.parquet(root).count() == 4
+    layers.replace_day_partitions(rows.where("v = 1"), root)
+    got = sorted((r.v, r.data_processamento) for r in spark.read.parquet(root).collect())
+    assert got == [(1, dt.date(2026, 1, 1)), (2, dt.date(2026, 1, 2)), (2, dt.date(2026, 1, 2))]
+    # An empty frame changes nothing.
+    layers.replace_day_partitions(rows.where("v = 3"), root)
+    assert spark.read.parquet(root).count() == 3

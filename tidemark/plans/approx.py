@@ -6,9 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.validate import failure_records
 from tidemark.plans.mart import mart_frame
-from tidemark.plans.validation import clientes_valid_standard, judged_clientes
+from tidemark.plans.validation import clientes_failure_records, clientes_valid_standard
 
 DAY = "data_processamento"
 
@@ -44,7 +43,7 @@ def approx_frequent_rejected_values(spark: SparkSession, data_dir: str, share: f
     Counts per (field, value) are exact: a grouped count with map-side
     partial aggregation costs about as much as a sketch here and has no error.
     """
-    records = failure_records(judged_clientes(spark, data_dir), "clientes")
+    records = clientes_failure_records(spark, data_dir)
     counts = records.groupBy("campo", "valor").agg(F.count("*").alias("registros_aprox"))
     totals = records.groupBy("campo").agg(F.count("*").alias("_n"))
     return counts.join(F.broadcast(totals), "campo").where(

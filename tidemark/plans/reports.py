@@ -19,7 +19,12 @@ from tidemark.operators.mart import completed_years, as_date, calendar_age
 from tidemark.operators.validate import FAILURES, failure_records
 from tidemark.plans.mart import DEFAULT_AS_OF, mart_frame
 from tidemark.plans.stage import snapshots, valid_feeds
-from tidemark.plans.validation import clientes_valid_standard, judge_feeds_at
+from tidemark.plans.validation import (
+    clientes_failure_records,
+    clientes_valid_standard,
+    enderecos_failure_records,
+    judge_feeds_at,
+)
 from tidemark.sources import feeds
 
 DAY = "data_processamento"
@@ -30,8 +35,7 @@ def _judged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    judged_c, judged_e = _judged(spark, data_dir)
-    return failure_records(judged_c, "clientes").unionByName(failure_records(judged_e, "enderecos"))
+    return clientes_failure_records(spark, data_dir).unionByName(enderecos_failure_records(spark, data_dir))
 
 
 def rejections_by_reason_daily(spark: SparkSession, data_dir: str) -> DataFrame:

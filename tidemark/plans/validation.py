@@ -67,14 +67,43 @@ def judge_feeds_at(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 
 def judged_clientes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customer source rows with their failures."""
     return presets.judge_clientes(feeds.clientes(spark, data_dir))
 
 
 def judged_enderecos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct address source rows with their failures."""
     _, judged_e = judge_feeds_at(spark, data_dir)
     return judged_e
 
 
+# Exact repeats of a source row fail the same checks, so reports made only of
+# failures judge the raw rows and take the distinct of their output: that
+# shuffles the failures (a small share of the feed) instead of every row.
+
+
+def raw_enderecos(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.read_feed(spark, feeds.table_path(data_dir, "enderecos"), "enderecos")
+
+
+def judged_raw_clientes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer rows, repeats included, with their failures."""
+    return presets.judge_clientes(raw_clientes(spark, data_dir))
+
+
+def judged_raw_enderecos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Address rows, repeats included, with their failures."""
+    return presets.judge_enderecos(raw_enderecos(spark, data_dir), customer_keys(raw_clientes(spark, data_dir)))
+
+
+def clientes_failure_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failure_records(judged_raw_clientes(spark, data_dir), "clientes").distinct()
+
+
+def enderecos_failure_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failure_records(judged_raw_enderecos(spark, data_dir), "enderecos").distinct()
+
+
 # Reports ---------------------------------------------------------------------
 
 
@@ -85,12 +114,12 @@ def clientes_valid_standard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clientes_rejections_standard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per failed standard check on a customer row."""
-    return failure_records(judged_clientes(spark, data_dir), "clientes")
+    return clientes_failure_records(spark, data_dir)
 
 
 def clientes_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rejected customer row whole, with its ordered fields and reasons."""
-    return failing_rows(judged_clientes(spark, data_dir), CLIENTES_COLUMNS)
+    return failing_rows(judged_raw_clientes(spark, data_dir), CLIENTES_COLUMNS).distinct()
 
 
 def valid_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,12 +134,12 @@ def enderecos_valid_standard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enderecos_rejections_standard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per failed standard check on an address row."""
-    return failure_records(judged_enderecos(spark, data_dir), "enderecos")
+    return enderecos_failure_records(spark, data_dir)
 
 
 def enderecos_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rejected address row whole, with its ordered fields and reasons."""
-    return failing_rows(judged_enderecos(spark, data_dir), ENDERECOS_COLUMNS)
+    return failing_rows(judged_raw_enderecos(spark, data_dir), ENDERECOS_COLUMNS).distinct()
 
 
 def _addresses_with_owner_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,14 +205,14 @@ def clientes_typed_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clientes_rejections_basic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Basic-profile failures on customer rows; rows count from 0."""
-    judged = annotate(feeds.clientes(spark, data_dir), presets.clientes_basic_checks())
-    return failure_records(judged, "clientes", row_number=F.col("linha_arquivo") - 1)
+    judged = annotate(raw_clientes(spark, data_dir), presets.clientes_basic_checks())
+    return failure_records(judged, "clientes", row_number=F.col("linha_arquivo") - 1).distinct()
 
 
 def enderecos_rejections_basic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Address rows whose postal code is not exactly NNNNN-NNN; rows count from 0."""
-    judged = annotate(feeds.enderecos(spark, data_dir), presets.enderecos_basic_checks())
-    return failure_records(judged, "enderecos", row_number=F.col("linha_arquivo") - 1)
+    judged = annotate(raw_enderecos(spark, data_dir), presets.enderecos_basic_checks())
+    return failure_records(judged, "enderecos", row_number=F.col("linha_arquivo") - 1).distinct()
 
 
 def compact_address_failures(addresses: DataFrame, customers: DataFrame) -> DataFrame:

@@ -30,7 +30,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.mart import build_mart
-from tidemark.operators.validate import failure_records
 from tidemark.plans import ingestion
 from tidemark.plans.incremental import affected_customers, merge_snapshot
 from tidemark.plans.stage import STAGE_CLIENTES_COLUMNS, STAGE_ENDERECOS_COLUMNS
