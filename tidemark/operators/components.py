@@ -1,17 +1,18 @@
-"""Connected components of a bipartite node-token graph.
-
-Two nodes are linked when they share a token (a taxpayer number, an e-mail
-key...). Components are found by min-label propagation through the tokens:
-each round every token takes the smallest label of its nodes, then every node
-the smallest label of its tokens. Rounds repeat until no label changes, so
-chains of any length are followed; the result does not depend on the order
-links are found. Tokens held by a single node cannot link anything and are
-dropped before the first round. Labels are checkpointed every round to the
-session's checkpoint folder, which keeps the lineage short and survives lost
-executors.
-
-A token shared by a huge number of nodes only costs a partial aggregate and a
-skew-split join per round.
+"""Connected components of large graphs.
+
+``component_labels`` works on pairs of linked nodes. It alternates two steps
+(large star and small star, Kiveris et al., "Connected Components in MapReduce
+and Beyond"): every node hands its neighbours to the smallest node it knows,
+first the larger neighbours, then the smaller ones. Links turn into stars
+around the smallest node of each component in about log(longest chain) rounds,
+and their number never grows. The links are written to the session's
+checkpoint folder each round, which keeps lineage short and survives lost
+executors. A node with a huge number of links only costs a partial aggregate
+and a join that Spark can split.
+
+``connected_components`` does the same for nodes that share a token (a taxpayer
+number, an e-mail key...), by linking every holder of a token to its smallest
+holder.
 """
 
 from __future__ import annotations
@@ -19,36 +20,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.workspace import ensure_context_checkpoint_dir
+from tidemark.workspace import materialize
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Equal for equal sets of links."""
+    row = links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))).first()
+    return tuple(row)
+
+
+def component_labels(pairs: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Return (node, component) for every node with a link to another one;
+    ``component`` is the smallest node of its component. Pairs may repeat, stand
+    in either order, or link a node to itself; pairs with a null are ignored."""
+    links = materialize(
+        pairs.where(F.col(a) != F.col(b))
+        .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
+    )
+    before = _fingerprint(links)
+    while before[0]:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.join(smallest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        smallest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(smallest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = materialize(small.unionByName(smallest.select("u", F.col("m").alias("v"))).distinct())
+        after = _fingerprint(links)
+        if after == before:
+            break
+        before = after
+    members = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return members.unionByName(links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
 
 
 def connected_components(edges: DataFrame, node: str = "node", token: str = "token") -> DataFrame:
     """Return (node, component, size) for nodes in components of two or more
     nodes; ``component`` is the smallest node id of the component."""
-    spark = edges.sparkSession
-    ensure_context_checkpoint_dir(spark)
-    e = edges.select(F.col(node).alias("n"), F.col(token).alias("t")).where(
-        F.col("n").isNotNull() & F.col("t").isNotNull()
-    ).distinct()
-    shared = e.groupBy("t").agg(F.count("*").alias("_k")).where(F.col("_k") >= 2).select("t")
-    e = e.join(shared, "t", "left_semi").checkpoint()
-
-    labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    while True:
-        token_label = e.join(labels, "n").groupBy("t").agg(F.min("label").alias("tl"))
-        proposed = e.join(token_label, "t").groupBy("n").agg(F.min("tl").alias("nl"))
-        updated = (
-            labels.join(proposed, "n", "left")
-            .select("n", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-                    (F.col("nl") < F.col("label")).alias("_changed"))
-            .checkpoint()
-        )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("n").alias(node), F.col("label").alias("component"), "size"
-    ).where(F.col("size") >= 2)
+    e = materialize(edges.select(F.col(node).alias("n"), F.col(token).alias("t")).dropna().distinct())
+    smallest = e.groupBy("t").agg(F.min("n").alias("m"), F.count("*").alias("k")).where("k > 1").select("t", "m")
+    labels = component_labels(e.join(smallest, "t"), "n", "m")
+    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+    return labels.join(sizes, "component").select(F.col("node").alias(node), "component", "size")
