@@ -5,8 +5,8 @@ space between two visible characters is always such a split. So a text may be
 encoded word by word, and each word's ids remembered: natural text repeats its
 words. The result equals encoding the whole text at once.
 
-The memory of words is bounded (``LIMIT`` entries in each Python worker) and
-starts anew when full.
+The memory of words is bounded (``LIMIT`` entries in each Python worker): when
+half full it starts anew, and only words that occur again are taken over.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import re
 from array import array
 from functools import lru_cache
 
-LIMIT = 700_000
+LIMIT = 600_000
 _RUN = re.compile(r"\s\s")
 _INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -36,7 +36,9 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._space = " " if self._encode([" a"]) != self._encode(["a"]) else ""
+        self._marks = dict(zip(",.", self._encode([",", "."])))
         self._known: dict[str, bytes] = {}
+        self._before: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -50,10 +52,17 @@ class WordEncoder:
         split = [(_INNER_SPACE.split(t) if _RUN.search(t) else t.split(" ")) if t else [""] for t in texts]
         first = self._encode([words[0] for words in split])
         rest = [words[1:] for words in split]
-        if len(self._known) > LIMIT:
-            self._known = {}
-        new = list(set().union(*rest).difference(self._known))
-        self._known.update(zip(new, self._encode([self._space + word for word in new])))
+        if len(self._known) > LIMIT // 2:
+            self._known, self._before = {}, self._known
+        new = set().union(*rest).difference(self._known)
+        again = new.intersection(self._before)
+        self._known.update((word, self._before[word]) for word in again)
+        new -= again
+        # Letters and what follows them are units of their own: "word," is "word" and ",".
+        ended = {word for word in new if word[-1:] in self._marks and word[:-1].isalpha()}
+        whole = list((new - ended | {word[:-1] for word in ended}).difference(self._known))
+        self._known.update(zip(whole, self._encode([self._space + word for word in whole])))
+        self._known.update((word, self._known[word[:-1]] + self._marks[word[-1]]) for word in ended)
         return [head + b"".join(map(self._known.__getitem__, words)) for head, words in zip(first, rest)]
 
 

@@ -66,8 +66,8 @@ def _packed_locally(docs: DataFrame, tokenizer: str, end_id: int, capacity: int)
         next_bin = TaskContext.get().partitionId() << 40
         for batch in batches:
             rows = []
-            for i in range(0, batch.num_rows, 1000):
-                part = batch.slice(i, 1000)
+            for i in range(0, batch.num_rows, 500):
+                part = batch.slice(i, 500)
                 for doc_id, ids in zip(part.column(0).to_pylist(), encoder.ids(part.column(1).to_pylist())):
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):

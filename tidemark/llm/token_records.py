@@ -76,8 +76,8 @@ def write_records(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_by
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = word_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for i in range(0, batch.num_rows, 1000):
-                part = batch.slice(i, 1000)
+            for i in range(0, batch.num_rows, 500):
+                part = batch.slice(i, 500)
                 encoded = encoder.ids(part.column(1).to_pylist())
                 yield pa.record_batch([pa.array([
                     frame(d, np.frombuffer(ids + end, "<u4"), id_bytes)
@@ -89,7 +89,7 @@ def write_records(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_by
     ordered.mapInArrow(run, "record binary").select(F.col("record").cast("string")).write.text(f"{path}/records", lineSep="\n")
     found = _scan(docs.sparkSession, path, with_ids=False)
     before = _file_starts(found)
-    found.join(before, "file").select(
+    found.join(F.broadcast(before), "file").select(
         "doc_id", "file", "offset", "size", (F.col("before") + F.col("start")).alias("start"), "n_tokens"
     ).write.parquet(f"{path}/index")
 
@@ -121,7 +121,8 @@ _ARROW = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64(
 
 
 def _file_starts(records: DataFrame) -> DataFrame:
-    """(file, before): the ids in all earlier files. One row for each file."""
+    """(file, before): the ids in all earlier files. One row for each file, which
+    is small enough to send everywhere."""
     number = F.regexp_extract("file", r"part-(\d+)", 1).cast("long")
     return records.groupBy("file").agg(F.sum("n_tokens").alias("n")).select(
         "file", (F.sum("n").over(Window.orderBy(number, "file")) - F.col("n")).alias("before")
@@ -132,7 +133,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids) of all records; every checksum is tested.
     ids: unsigned 32-bit little-endian integers."""
     before = _file_starts(spark.read.parquet(f"{path}/index"))
-    return _scan(spark, path, with_ids=True).join(before, "file").select(
+    return _scan(spark, path, with_ids=True).join(F.broadcast(before), "file").select(
         "doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids"
     )
 
