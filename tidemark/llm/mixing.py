@@ -34,7 +34,7 @@ from tidemark.workspace import stored
 
 MAX_SOURCES = 100_000
 #: Documents of one source that are put in order together.
-SLOT = 20_000
+SLOT = 2_000
 
 
 def share_targets(sizes: list[int], weights: list[float], limit: float) -> list[float]:
