@@ -12,6 +12,7 @@ import logging
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.operators import presets
 from tidemark.operators.validate import FAILURES, annotate, failure_records, passing
@@ -42,12 +43,25 @@ def summary_of(judged_c: DataFrame, judged_e: DataFrame) -> DataFrame:
     )
 
 
+def _clear_clean_days(spark: SparkSession, root: str, judged_days: DataFrame) -> None:
+    """Empty the logs that an earlier run left for days judged without failure."""
+    summary = spark.read.parquet(layers.layer_path(root, "summary")).join(judged_days.distinct(), DAY, "left_semi")
+    folders = [
+        f"entidade={entity}/{DAY}={r[DAY].isoformat()}"
+        for r in summary.where("clientes_errors = 0 or enderecos_errors = 0").collect()  # one row for each day
+        for entity in ("clientes", "enderecos") if r[f"{entity}_errors"] == 0
+    ]
+    record = T.StructType([f for f in layers.REJECTION_SCHEMA if f.name not in ("entidade", DAY)])
+    layers.empty_day_partitions(spark, layers.layer_path(root, "logs"), folders, record, "json")
+
+
 def ingest_standard(
     clientes_rows: DataFrame,
     enderecos_rows: DataFrame,
     root: str,
 ) -> DataFrame:
-    """Judge both feeds, write valid rows to ``root/raw``, records to
+    """Judge both feeds, write valid rows to ``root/raw`` with all their columns,
+    also those the schema doesn't declare, records to
     ``root/logs`` and the per-day summary to ``root/summary``; return the
     summary as read back from storage.
 
@@ -56,15 +70,16 @@ def ingest_standard(
     """
     spark = clientes_rows.sparkSession
     judged_c = presets.judge_clientes(clientes_rows).persist(StorageLevel.MEMORY_AND_DISK)
-    valid_c = passing(judged_c, CLIENTES_COLUMNS)
+    valid_c = passing(judged_c, [*CLIENTES_COLUMNS, *feeds.extra_columns(clientes_rows, "clientes")])
     judged_e = presets.judge_enderecos(enderecos_rows, customer_keys_of(valid_c)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         layers.replace_day_partitions(valid_c, layers.layer_path(root, "raw", "clientes"))
-        layers.replace_day_partitions(passing(judged_e, ENDERECOS_COLUMNS), layers.layer_path(root, "raw", "enderecos"))
+        layers.replace_day_partitions(passing(judged_e, [*ENDERECOS_COLUMNS, *feeds.extra_columns(enderecos_rows, "enderecos")]), layers.layer_path(root, "raw", "enderecos"))
         records = failure_records(judged_c, "clientes").unionByName(failure_records(judged_e, "enderecos"))
         layers.write_rejection_log(records, layers.layer_path(root, "logs"))
         summary_path = layers.layer_path(root, "summary")
         layers.replace_day_partitions(summary_of(judged_c, judged_e), summary_path)
+        _clear_clean_days(spark, root, judged_c.select(DAY).unionAll(judged_e.select(DAY)))
     finally:
         judged_c.unpersist()
         judged_e.unpersist()
@@ -72,11 +87,11 @@ def ingest_standard(
     return summary
 
 
-def raw_ingestion_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily standard ingestion of both feeds into a fresh lake; per-day counts
-    of valid rows and rejection records per entity."""
-    root = new_run_dir(spark, "lake")
-    return ingest_standard(feeds.clientes(spark, data_dir), feeds.enderecos(spark, data_dir), root)
+def raw_ingestion_daily(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Daily standard ingestion of both feeds into the lake at ``root`` (a fresh
+    one by default); per-day counts of valid rows and rejection records per entity."""
+    root = root or new_run_dir(spark, "lake")
+    return ingest_standard(feeds.delivered(spark, data_dir, "clientes"), feeds.delivered(spark, data_dir, "enderecos"), root)
 
 
 def ingest_basic(clientes_rows: DataFrame, enderecos_rows: DataFrame, root: str) -> DataFrame:
@@ -108,8 +123,9 @@ def ingest_basic(clientes_rows: DataFrame, enderecos_rows: DataFrame, root: str)
     return outputs[0].unionByName(outputs[1]).select(DAY, "entidade", "validos", "total")
 
 
-def raw_ingestion_basic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily basic-profile ingestion into a fresh lake; valid and total rows
-    per day and entity."""
-    root = new_run_dir(spark, "lake-basic")
+def raw_ingestion_basic(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Daily basic-profile ingestion into the lake at ``root`` (a fresh one by
+    default), whose logs grow with every run; valid and total rows per day and
+    entity."""
+    root = root or new_run_dir(spark, "lake-basic")
     return ingest_basic(feeds.clientes(spark, data_dir), feeds.enderecos(spark, data_dir), root)

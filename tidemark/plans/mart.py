@@ -94,6 +94,9 @@ def register_table(spark: SparkSession, path: str, name: str | None = None) -> s
 
 CSV_OPTIONS = {
     "header": "true",
+    # A value may hold line breaks and quotes; both sides must agree on them.
+    "multiLine": "true",
+    "escape": "\"",
     # The CSV writer trims values unless told not to; padded text must
     # survive the export as it is.
     "ignoreLeadingWhiteSpace": "false",

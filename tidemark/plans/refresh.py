@@ -15,8 +15,8 @@ from tidemark.plans.mart import DEFAULT_AS_OF, read_mart_by_state, write_mart_by
 from tidemark.plans.stage import STAGE_CLIENTES_COLUMNS, STAGE_ENDERECOS_COLUMNS, rebuild_stage
 from tidemark.plans.validation import clientes_valid_standard
 from tidemark.sources import feeds, layers
-from tidemark.sources.feeds import CLIENTES_COLUMNS
-from tidemark.workspace import new_run_dir
+from tidemark.sources.feeds import CLIENTES_COLUMNS, with_columns_of
+from tidemark.workspace import new_run_dir, stored
 
 log = logging.getLogger(__name__)
 DAY = "data_processamento"
@@ -70,6 +70,7 @@ def write_history_as_delivered(valid_clientes: DataFrame, path: str, optional: s
     """Write valid customer history partitioned by day, leaving ``optional``
     out of the files of days where no row carries it (the deliveries that
     did not have that column yet)."""
+    valid_clientes = stored(valid_clientes, "valid-history")
     carried = valid_clientes.groupBy(DAY).agg(F.count(optional).alias("_n"))
     with_column = valid_clientes.join(carried.where(F.col("_n") > 0).select(DAY), DAY, "left_semi")
     without = valid_clientes.join(carried.where(F.col("_n") == 0).select(DAY), DAY, "left_semi").drop(optional)
@@ -87,4 +88,4 @@ def raw_history_merged_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     ``canal``) and read it back with merged columns."""
     path = layers.layer_path(new_run_dir(spark, "history"), "raw", "clientes")
     write_history_as_delivered(clientes_valid_standard(spark, data_dir), path)
-    return read_merged_history(spark, path).select(*CLIENTES_COLUMNS)
+    return with_columns_of(read_merged_history(spark, path), CLIENTES_COLUMNS).select(*CLIENTES_COLUMNS)

@@ -13,9 +13,7 @@ Features, all known at the time of a version:
 
 * ``canal``: channel of the change (``desconhecido`` when missing);
 * ``faixa``: age band at the event time;
-* ``historico``: number of earlier valid versions, banded;
-* ``enderecos``: number of addresses the customer currently owns, banded
-  (0, 1, 2+), from the address snapshot.
+* ``historico``: number of earlier valid versions, banded.
 """
 
 from __future__ import annotations
@@ -27,27 +25,22 @@ from pyspark.sql import functions as F
 from tidemark.operators.sequence import event_hour, with_neighbours
 from tidemark.plans.history import ORDER
 from tidemark.plans.reports import age_band
-from tidemark.plans.stage import address_snapshot, valid_feeds
+from tidemark.plans.stage import valid_feeds
 
-FEATURES = ["canal", "faixa", "historico", "enderecos"]
+FEATURES = ["canal", "faixa", "historico"]
 
 
 def _history_band(n: Column) -> Column:
     return F.when(n <= 0, "0").when(n == 1, "1").when(n <= 3, "2-3").when(n <= 7, "4-7").otherwise("8+")
 
 
-def _address_band(n: Column) -> Column:
-    return F.when(n <= 0, "0").when(n == 1, "1").otherwise("2+")
-
-
-def _features(versions: DataFrame, address_counts: DataFrame) -> DataFrame:
+def _features(versions: DataFrame) -> DataFrame:
     age = (F.year("data_evento") - F.year("data_nascimento")).cast("int")
-    return versions.join(address_counts, "id_cliente", "left").select(
+    return versions.select(
         "*",
         F.coalesce(F.lower(F.col("canal")), F.lit("desconhecido")).alias("_canal"),
         age_band(age).alias("faixa"),
         _history_band(F.col("_position") - 1).alias("historico"),
-        _address_band(F.coalesce(F.col("_addresses"), F.lit(0))).alias("enderecos"),
     )
 
 
@@ -77,11 +70,9 @@ def fit(examples: DataFrame) -> tuple[int, int, DataFrame]:
 def deactivation_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk, between 0 and 1, that each active customer's next change makes
     it inactive or suspended, with the features behind it."""
-    valid_c, valid_e = valid_feeds(spark, data_dir)
-    owners = address_snapshot(valid_e).groupBy("id_cliente").agg(F.count("*").alias("_addresses"))
-
+    valid_c, _ = valid_feeds(spark, data_dir)
     versions = with_neighbours(valid_c, "id_cliente", ORDER, ["status"], event_hour(), want_next=True, want_position=True)
-    featured = _features(versions, owners).withColumn("canal", F.col("_canal"))
+    featured = _features(versions).withColumn("canal", F.col("_canal"))
     examples = featured.where((F.col("status") == "ativo") & F.col("_next").isNotNull()).select(
         *FEATURES, F.when(F.col("_next.status").isin("inativo", "suspenso"), 1).otherwise(0).alias("label")
     )

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.latest import snapshot
 from tidemark.plans import ingestion
-from tidemark.plans.validation import judge_feeds_at, valid_clientes_of
+from tidemark.plans.validation import judge_feeds, judge_feeds_at, raw_clientes, valid_clientes_of
 from tidemark.operators.validate import passing
 from tidemark.sources import feeds, layers
-from tidemark.sources.feeds import ENDERECOS_COLUMNS
+from tidemark.sources.feeds import ENDERECOS_COLUMNS, read_feed, table_path
 from tidemark.workspace import new_run_dir
 
 STAGE_CLIENTES_COLUMNS = [
@@ -43,8 +43,12 @@ def valid_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Customer and address snapshots computed from the feeds, not stored."""
-    valid_c, valid_e = valid_feeds(spark, data_dir)
+    """Customer and address snapshots computed from the feeds, not stored.
+    Repeated source rows don't change the latest version of a key, so they are
+    not removed first, which would shuffle every column of every row."""
+    rows = raw_clientes(spark, data_dir)
+    judged_c, judged_e = judge_feeds(rows, read_feed(spark, table_path(data_dir, "enderecos"), "enderecos"), rows)
+    valid_c, valid_e = valid_clientes_of(judged_c), passing(judged_e, ENDERECOS_COLUMNS)
     return customer_snapshot(valid_c), address_snapshot(valid_e)
 
 

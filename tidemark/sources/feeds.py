@@ -61,6 +61,21 @@ def distinct_source_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def extra_columns(rows: DataFrame, entity: str) -> list[str]:
+    """Columns of ``rows`` that the feed's schema doesn't declare."""
+    return [c for c in rows.columns if c not in SCHEMAS[entity].names]
+
+
+def delivered(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+    """Distinct source rows of a feed with every column it came with: declared
+    ones typed and null where absent, unknown ones as text after them."""
+    found = spark.read.option("mergeSchema", True).parquet(table_path(data_dir, entity))
+    declared = [
+        (F.col(f.name) if f.name in found.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in SCHEMAS[entity]
+    ]
+    return distinct_source_rows(found.select(*declared, *(F.col(f"`{c}`").cast("string") for c in extra_columns(found, entity))))
+
+
 def clientes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct customer source rows of ``<data_dir>/clientes.parquet``."""
     return distinct_source_rows(read_feed(spark, table_path(data_dir, "clientes"), "clientes"))

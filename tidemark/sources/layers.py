@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tidemark.sources import markers
+
 DAY = "data_processamento"
 
 RAW_SCHEMAS = {
@@ -87,6 +89,14 @@ def append_day_partitions(df: DataFrame, path: str, fmt: str = "parquet", partit
     df.hint("rebalance", *partition_by).write.format(fmt).mode("append").partitionBy(*partition_by).save(path)
 
 
+def empty_day_partitions(spark: SparkSession, path: str, folders: list[str], schema: T.StructType, fmt: str = "parquet") -> None:
+    """Replace the given day folders below ``path`` by empty ones where they
+    exist. Dynamic overwrite leaves a day alone when it has no rows any more."""
+    for folder in folders:
+        if markers.exists(spark, layer_path(path, folder)):
+            spark.createDataFrame([], schema).write.format(fmt).mode("overwrite").save(layer_path(path, folder))
+
+
 def write_rejection_log(records: DataFrame, path: str, append: bool = False) -> None:
     """Rejection records as UTF-8 JSON lines, one folder per entity and day.
 

@@ -63,10 +63,10 @@ def _latest_version(spark: SparkSession, root: str, before: int) -> int | None:
     return done[-1] if done else None
 
 
-def _landed(spark: SparkSession, root: str, entity: str, days: DataFrame) -> DataFrame:
+def _landed(spark: SparkSession, root: str, entity: str, days: list[dt.date]) -> DataFrame:
     base = layers.layer_path(root, "landed", entity)
     rows = spark.read.schema(feeds.SCHEMAS[entity]).option("basePath", base).parquet(base)
-    return feeds.distinct_source_rows(rows.join(F.broadcast(days), DAY, "left_semi").select(*FEED_COLUMNS[entity]))
+    return feeds.distinct_source_rows(rows.where(F.col(DAY).isin(days)).select(*FEED_COLUMNS[entity]))
 
 
 def process_batch(root: str, batch: DataFrame, batch_id: int) -> None:
@@ -74,13 +74,12 @@ def process_batch(root: str, batch: DataFrame, batch_id: int) -> None:
     for entity in ("clientes", "enderecos"):
         batch.where(F.col("entidade") == entity).select(*FEED_COLUMNS[entity]).write.mode("overwrite") \
             .partitionBy(DAY).parquet(layers.layer_path(root, "landed", entity, f"batch={batch_id}"))
-    # The days one batch touches are few (files arrive by day), so they are
-    # collected as a short list and broadcast back as a filter.
-    day_list = sorted(r[0] for r in batch.select(DAY).distinct().collect())
-    if not day_list:
+    # The days one batch touches are few (files arrive by day). As a list of
+    # values they prune the day folders that each step reads.
+    days = sorted(r[0] for r in batch.select(DAY).distinct().collect())
+    if not days:
         markers.mark_name(spark, layers.layer_path(root, "batches"), str(batch_id))
         return
-    days = spark.createDataFrame([(d,) for d in day_list], f"{DAY} date")
 
     ingestion.ingest_standard(_landed(spark, root, "clientes", days), _landed(spark, root, "enderecos", days), root)
     update_rejection_counts(spark, root, days)
@@ -88,9 +87,7 @@ def process_batch(root: str, batch: DataFrame, batch_id: int) -> None:
     previous = _latest_version(spark, root, batch_id)
     new_versions = {}
     for entity, key in KEYS.items():
-        raw = layers.read_raw(spark, layers.layer_path(root, "raw", entity), entity).join(
-            F.broadcast(days), DAY, "left_semi"
-        )
+        raw = layers.read_raw(spark, layers.layer_path(root, "raw", entity), entity).where(F.col(DAY).isin(days))
         prior = None
         if previous is not None:
             prior = spark.read.parquet(layers.layer_path(root, "stage_versions", entity, f"batch={previous}"))
@@ -103,11 +100,14 @@ def process_batch(root: str, batch: DataFrame, batch_id: int) -> None:
     markers.mark_name(spark, layers.layer_path(root, "batches"), str(batch_id))
 
 
-def update_rejection_counts(spark: SparkSession, root: str, days: DataFrame) -> None:
+def update_rejection_counts(spark: SparkSession, root: str, days: list[dt.date]) -> None:
     """Replace the per-day rejection counts of ``days`` from their logs."""
-    logs = layers.read_rejection_log(spark, layers.layer_path(root, "logs")).join(F.broadcast(days), DAY, "left_semi")
+    logs = layers.read_rejection_log(spark, layers.layer_path(root, "logs")).where(F.col(DAY).isin(days))
     counts = logs.groupBy(DAY, "entidade", "motivo").agg(F.count("*").alias("registros"))
-    layers.replace_day_partitions(counts, layers.layer_path(root, "rejection_counts"))
+    path = layers.layer_path(root, "rejection_counts")
+    layers.replace_day_partitions(counts, path)
+    left = {r[0] for r in counts.select(DAY).distinct().collect()}
+    layers.empty_day_partitions(spark, path, [f"{DAY}={d.isoformat()}" for d in days if d not in left], counts.drop(DAY).schema)
 
 
 def _contribution(mart_rows: DataFrame) -> DataFrame:
