@@ -16,7 +16,11 @@ import re
 from array import array
 from functools import lru_cache
 
+import numpy as np
+
 LIMIT = 600_000
+#: New words that are encoded in one call, with line feeds between them.
+TOGETHER = 64
 _RUN = re.compile(r"\s\s")
 _INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -37,6 +41,9 @@ class WordEncoder:
         self._tokenizer.encode_special_tokens = True
         self._space = " " if self._encode([" a"]) != self._encode(["a"]) else ""
         self._marks = dict(zip(",.", self._encode([",", "."])))
+        feed = self._tokenizer.encode("\n", add_special_tokens=False).ids
+        # Tokenizers that drop white space leave nothing to tell words apart by.
+        self._feed = feed[0] if len(feed) == 1 and self._space else None
         self._known: dict[str, bytes] = {}
         self._before: dict[str, bytes] = {}
 
@@ -44,6 +51,20 @@ class WordEncoder:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
+    def _encode_words(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of each word as it stands after a space. Visible words are
+        encoded many at a time: a line feed is a token of its own between them."""
+        joined = [word for word in words if word and word.isprintable()] if self._feed is not None else []
+        alone = list(words.difference(joined))
+        found = dict(zip(alone, self._encode([self._space + word for word in alone])))
+        groups = [joined[i : i + TOGETHER] for i in range(0, len(joined), TOGETHER)]
+        texts = [self._space + f"\n{self._space}".join(group) for group in groups]
+        for group, encoded in zip(groups, self._encode(texts)):
+            ends = np.flatnonzero(np.frombuffer(encoded, np.uint32) == self._feed) * 4
+            ends = [*ends.tolist(), len(encoded)]
+            found.update(zip(group, (encoded[a:b] for a, b in zip([0, *(end + 4 for end in ends)], ends))))
+        return found
+
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """For each text its ids as unsigned 32-bit integers of this machine's
         byte order (little-endian on all that Spark supports in practice); none
@@ -60,8 +81,7 @@ class WordEncoder:
         new -= again
         # Letters and what follows them are units of their own: "word," is "word" and ",".
         ended = {word for word in new if word[-1:] in self._marks and word[:-1].isalpha()}
-        whole = list((new - ended | {word[:-1] for word in ended}).difference(self._known))
-        self._known.update(zip(whole, self._encode([self._space + word for word in whole])))
+        self._known.update(self._encode_words((new - ended | {word[:-1] for word in ended}).difference(self._known)))
         self._known.update((word, self._known[word[:-1]] + self._marks[word[-1]]) for word in ended)
         return [head + b"".join(map(self._known.__getitem__, words)) for head, words in zip(first, rest)]
 

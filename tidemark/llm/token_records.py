@@ -13,8 +13,9 @@ All numbers are little-endian. The mask rotates a checksum right by 15 bits and
 adds a constant, so that records which themselves hold framed records keep
 useful checksums. Records stand in ascending doc_id order, within a file and
 from file to file. Beside them lies an offset index in Parquet: for every
-record its file, byte offset and size, and the ids of all records before it.
-With it a loader that reads in random order can seek to any record.
+record its file, byte offset and size, its number of ids, and how many ids stand
+before it in that file. With it a loader that reads in random order can seek to
+any record.
 
 Spark writes the files through its own committer, so a lost executor leaves
 neither half nor repeated records, and any store Spark reaches will do. A null
@@ -87,11 +88,7 @@ def write_records(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_by
     # Texts are put in order before they are encoded: finding the ranges reads only doc_id.
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(run, "record binary").select(F.col("record").cast("string")).write.text(f"{path}/records", lineSep="\n")
-    found = _scan(docs.sparkSession, path, with_ids=False)
-    before = _file_starts(found)
-    found.join(F.broadcast(before), "file").select(
-        "doc_id", "file", "offset", "size", (F.col("before") + F.col("start")).alias("start"), "n_tokens"
-    ).write.parquet(f"{path}/index")
+    _scan(docs.sparkSession, path, with_ids=False).drop("ids").write.parquet(f"{path}/index")
 
 
 def _scan(spark: SparkSession, path: str, with_ids: bool) -> DataFrame:
