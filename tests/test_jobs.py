@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tidemark.operators.mart import STATE_MART_COLUMNS
-from tidemark.plans import incremental, ingestion, mart, refresh
+from tidemark.operators.mart import STATE_MART_COLUMNS, build_mart
+from tidemark.plans import catalog, incremental, incremental_mart, ingestion, mart, refresh, stage, validation
 from tidemark.sources import feeds, layers
 from tidemark.workspace import new_run_dir
 
@@ -70,10 +70,48 @@ def test_state_mart_prunes_and_export_matches(spark, sf0001):
     assert rows_of(exported) == rows_of(as_text)
 
 
-def test_incremental_mart_equals_full_build(spark, sf0001):
-    got = incremental.mart_incremental_refresh(spark, sf0001)
-    expected = mart.mart_frame(spark, sf0001).select(*STATE_MART_COLUMNS)
-    assert rows_of(got) == rows_of(expected)
+def test_stopped_incremental_mart_resumes_and_equals_full_build(spark, sf0001):
+    root = new_run_dir(spark, "test-lake")
+    first_days = F.col("data_processamento") <= dt.date(2026, 1, 10)
+    ingestion.ingest_standard(feeds.clientes(spark, sf0001).where(first_days), feeds.enderecos(spark, sf0001).where(first_days), root)
+    days, done = incremental.raw_days(spark, root), []
+    for day in days[:3]:
+        incremental.merge_day(spark, root, day, done)
+        done.append(day)
+    for day in days[:2]:  # stopped after merging the third day
+        incremental_mart.refresh_mart_day(spark, root, day, done)
+    incremental_mart.compact_mart(spark, root)
+    assert incremental_mart.refresh_new_days(spark, root) == days[2:]
+    snapshots = [incremental.current_snapshot(spark, root, entity) for entity in ("clientes", "enderecos")]
+    expected = rows_of(build_mart(*snapshots, mart.DEFAULT_AS_OF).select(*STATE_MART_COLUMNS))
+    assert expected and rows_of(incremental_mart.current_mart(spark, root)) == expected
+    assert incremental_mart.refresh_new_days(spark, root) == []
+    incremental_mart.compact_mart(spark, root)
+    assert rows_of(incremental_mart.current_mart(spark, root)) == expected
+
+
+def test_lake_is_registered_once_under_its_names(spark, sf0001):
+    got = rows_of(catalog.lake_database_catalog(spark, sf0001, "test_lake"))
+    valid_c, valid_e = stage.valid_feeds(spark, sf0001)
+    built = mart.mart_frame(spark, sf0001)
+
+    def partitions(rows, column):
+        return rows.select(column).distinct().count()
+
+    assert got == sorted([
+        ("raw_clientes", valid_c.count(), partitions(valid_c, "data_processamento")),
+        ("raw_enderecos", valid_e.count(), partitions(valid_e, "data_processamento")),
+        ("stage_clientes", valid_c.select("id_cliente").distinct().count(), 0),
+        ("stage_enderecos", valid_e.select("id_endereco").distinct().count(), 0),
+        ("clientes", built.count(), partitions(built, "estado")),
+    ], key=repr)
+    assert rows_of(catalog.lake_database_catalog(spark, sf0001, "test_lake")) == got
+    assert len(spark.catalog.listTables("test_lake")) == 5
+
+
+def test_address_history_keeps_values_through_drifted_columns(spark, sf0001):
+    got = refresh.enderecos_history_merged_schema(spark, sf0001)
+    assert rows_of(got) == rows_of(validation.enderecos_valid_standard(spark, sf0001).select(*got.columns))
 
 
 def test_append_adds_and_replace_does_not(spark):

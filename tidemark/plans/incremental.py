@@ -1,4 +1,4 @@
-"""Incremental stage and mart maintenance, one processing day at a time.
+"""Incremental stage maintenance, one processing day at a time.
 
 Layout under the lake root:
 
@@ -6,9 +6,6 @@ Layout under the lake root:
   that day. Each merge writes a new folder, never the one it reads.
 * ``stage_progress/YYYY-MM-DD.done``: a marker per merged day, written after
   both snapshots. A stopped run resumes after the last marked day.
-* ``mart_versions/day=YYYY-MM-DD/bucket=N/``: the mart's hash buckets
-  rewritten after that day, ``mart_buckets/N/YYYY-MM-DD.done`` markers naming
-  each bucket's current version, and ``mart_progress/`` for refreshed days.
 
 A snapshot row keeps its ``data_atualizacao`` until another version replaces
 it, so merging an already merged day changes nothing at all.
@@ -20,12 +17,9 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.operators.latest import VERSION_ORDER, latest_per_key
-from tidemark.operators.mart import STATE_MART_COLUMNS, build_mart
 from tidemark.plans import ingestion
-from tidemark.plans.mart import DEFAULT_AS_OF, STATE_MART_SCHEMA
 from tidemark.plans.stage import STAGE_CLIENTES_COLUMNS, STAGE_ENDERECOS_COLUMNS
 from tidemark.sources import feeds, layers, markers
 from tidemark.workspace import new_run_dir
@@ -105,21 +99,27 @@ def merge_new_days(spark: SparkSession, root: str) -> list[dt.date]:
     return todo
 
 
+def snapshot_after(spark: SparkSession, root: str, entity: str, day: dt.date) -> DataFrame:
+    """The snapshot as stored after merging ``day``."""
+    return spark.read.parquet(_version(root, "stage_versions", entity, day)).select(*COLUMNS[entity])
+
+
 def current_snapshot(spark: SparkSession, root: str, entity: str) -> DataFrame:
-    done = merged_days(spark, layers.layer_path(root, "stage_progress"))
-    return spark.read.parquet(_version(root, "stage_versions", entity, done[-1])).select(*COLUMNS[entity])
+    return snapshot_after(spark, root, entity, merged_days(spark, layers.layer_path(root, "stage_progress"))[-1])
 
 
-def _prepared_lake(spark: SparkSession, data_dir: str) -> str:
-    root = new_run_dir(spark, "lake-incremental")
+def prepared_lake(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
+    """Ingest the feeds into the lake at ``root``, a fresh one by default."""
+    root = root or new_run_dir(spark, "lake-incremental")
     ingestion.ingest_standard(feeds.clientes(spark, data_dir), feeds.enderecos(spark, data_dir), root)
     return root
 
 
-def stage_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_incremental_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ingest the feeds, merge the raw layer day by day into both snapshots
-    and return the customer snapshot after the last day."""
-    root = _prepared_lake(spark, data_dir)
+    and return the customer snapshot after the last day. With the ``root`` of an
+    earlier run it goes on after that run's last day."""
+    root = prepared_lake(spark, data_dir, root)
     merge_new_days(spark, root)
     return current_snapshot(spark, root, "clientes")
 
@@ -139,131 +139,3 @@ def affected_customers(old_c: DataFrame | None, new_c: DataFrame, old_e: DataFra
         e_old = old_e.join(moved.select("id_endereco"), "id_endereco", "left_semi").select("id_cliente")
         ids = ids.unionAll(e_old)
     return ids.where(F.col("id_cliente").isNotNull()).distinct()
-
-
-# Hash buckets of the stored mart: a day rewrites only the buckets holding an
-# affected customer. More buckets rewrite less per day but store more,
-# smaller files; size them so a bucket holds a few hundred megabytes.
-MART_BUCKETS = 8
-
-
-def mart_bucket(column: str = "id_cliente") -> Column:
-    """Hash bucket of a customer key; a customer's mart rows share one."""
-    return F.pmod(F.xxhash64(F.col(column)), F.lit(MART_BUCKETS)).cast("int")
-
-
-class MartVersions:
-    """Which stored version of each mart bucket is current.
-
-    Loaded once from the markers (one listing per bucket), then kept up to
-    date in memory while days are refreshed. A version is (day, has_rows): a
-    bucket whose customers all left the mart has a marker and no folder.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self.history: dict[int, list[tuple[dt.date, bool]]] = {}
-        for bucket in range(MART_BUCKETS):
-            days = markers.marked_days(spark, layers.layer_path(root, "mart_buckets", str(bucket)))
-            self.history[bucket] = [(d, markers.exists(spark, self.path(bucket, d))) for d in days]
-
-    def path(self, bucket: int, day: dt.date) -> str:
-        return layers.layer_path(self.root, "mart_versions", f"day={day.isoformat()}", f"bucket={bucket}")
-
-    def record(self, day: dt.date, buckets: list[int]) -> None:
-        for bucket in buckets:
-            markers.mark_day(self.spark, layers.layer_path(self.root, "mart_buckets", str(bucket)), day)
-            has_rows = markers.exists(self.spark, self.path(bucket, day))
-            self.history[bucket] = [v for v in self.history[bucket] if v[0] != day] + [(day, has_rows)]
-            self.history[bucket].sort()
-
-    def current(self, before: dt.date | None = None) -> dict[int, tuple[dt.date, bool]]:
-        out = {}
-        for bucket, versions in self.history.items():
-            usable = [v for v in versions if before is None or v[0] < before]
-            if usable:
-                out[bucket] = usable[-1]
-        return out
-
-    def read(self, buckets: list[int] | None = None, before: dt.date | None = None) -> DataFrame | None:
-        """The mart as of the latest refresh (or the last one before
-        ``before``), reading only the folders of ``buckets`` if given; None
-        if nothing is stored yet."""
-        versions = self.current(before)
-        if not versions:
-            return None
-        chosen = versions if buckets is None else {b: v for b, v in versions.items() if b in set(buckets)}
-        paths = [self.path(b, d) for b, (d, has_rows) in sorted(chosen.items()) if has_rows]
-        if not paths:
-            return _empty_mart(self.spark)
-        base = layers.layer_path(self.root, "mart_versions")
-        schema = T.StructType(
-            STATE_MART_SCHEMA.fields + [T.StructField("day", T.DateType()), T.StructField("bucket", T.IntegerType())]
-        )
-        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*STATE_MART_COLUMNS)
-
-
-def _empty_mart(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], STATE_MART_SCHEMA).select(*STATE_MART_COLUMNS)
-
-
-def refresh_mart_day(spark: SparkSession, root: str, day: dt.date, as_of: dt.date | str = DEFAULT_AS_OF,
-                     stage_done: list[dt.date] | None = None, versions: MartVersions | None = None) -> None:
-    """Refresh the mart after one merged day.
-
-    Only the hash buckets holding an affected customer are rewritten, into
-    ``mart_versions/day=<day>/bucket=<n>/``: their rows of unaffected
-    customers are carried over and the affected customers' rows rebuilt from
-    the new snapshots. Other buckets keep their earlier version. A marker per
-    rewritten bucket then makes the new versions current; a rerun of the day
-    reads only versions from before it, so it writes the same rows again.
-    """
-    stage_done = merged_days(spark, layers.layer_path(root, "stage_progress")) if stage_done is None else stage_done
-    versions = MartVersions(spark, root) if versions is None else versions
-    prior = [d for d in stage_done if d < day]
-    new_c = spark.read.parquet(_version(root, "stage_versions", "clientes", day))
-    new_e = spark.read.parquet(_version(root, "stage_versions", "enderecos", day))
-    old_c = spark.read.parquet(_version(root, "stage_versions", "clientes", prior[-1])) if prior else None
-    old_e = spark.read.parquet(_version(root, "stage_versions", "enderecos", prior[-1])) if prior else None
-    affected = affected_customers(old_c, new_c, old_e, new_e).withColumn("bucket", mart_bucket())
-    # At most MART_BUCKETS values.
-    buckets = sorted(r[0] for r in affected.select("bucket").distinct().collect())
-    if buckets:
-        rebuilt = build_mart(
-            new_c.join(affected.select("id_cliente"), "id_cliente", "left_semi"),
-            new_e.join(affected.select("id_cliente"), "id_cliente", "left_semi"),
-            as_of,
-        ).select(*STATE_MART_COLUMNS)
-        previous = versions.read(buckets, before=day)
-        rows = rebuilt
-        if previous is not None:
-            kept = previous.join(affected.select("id_cliente"), "id_cliente", "left_anti")
-            rows = kept.unionByName(rebuilt)
-        (
-            rows.withColumn("bucket", mart_bucket())
-            .hint("rebalance", "bucket")
-            .write.mode("overwrite").partitionBy("bucket")
-            .parquet(layers.layer_path(root, "mart_versions", f"day={day.isoformat()}"))
-        )
-        versions.record(day, buckets)
-    markers.mark_day(spark, layers.layer_path(root, "mart_progress"), day)
-
-
-def mart_incremental_refresh(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """Merge the raw layer day by day and refresh the mart after each day;
-    return the mart after the last day."""
-    root = _prepared_lake(spark, data_dir)
-    stage_done = merged_days(spark, layers.layer_path(root, "stage_progress"))
-    mart_done = merged_days(spark, layers.layer_path(root, "mart_progress"))
-    versions = MartVersions(spark, root)
-    for day in raw_days(spark, root):
-        if mart_done and day <= mart_done[-1]:
-            continue
-        if day not in stage_done:
-            merge_day(spark, root, day, stage_done)
-            stage_done.append(day)
-        refresh_mart_day(spark, root, day, as_of, stage_done, versions)
-        mart_done.append(day)
-    current = versions.read()
-    return current if current is not None else _empty_mart(spark)

@@ -7,7 +7,6 @@ processing day of the sample history, so that ages are reproducible.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -79,16 +78,21 @@ def mart_build_by_state(spark: SparkSession, data_dir: str, as_of: dt.date | str
     return read_mart_by_state(spark, path)
 
 
-def register_table(spark: SparkSession, path: str, name: str | None = None) -> str:
-    """Register a state-partitioned mart folder as an external catalog table
-    and discover its partitions, so it is never read as empty."""
-    name = name or f"mart_clientes_{uuid.uuid4().hex[:8]}"
-    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STATE_MART_SCHEMA.fields)
+def register_table(spark: SparkSession, path: str, name: str = "mart_clientes", schema: T.StructType = STATE_MART_SCHEMA,
+                   partition: str | None = "estado") -> str:
+    """Register a Parquet folder as the external catalog table ``name`` and
+    discover its partitions, so it is never read as empty. An earlier external
+    table of that name is replaced, its files stay; a managed one raises."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table or a view; it is not replaced")
+        spark.sql(f"DROP TABLE {name}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    partitioned = f"PARTITIONED BY ({partition})" if partition else ""
     location = path.replace("'", "\\'")
-    spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (estado) LOCATION '{location}'"
-    )
-    spark.catalog.recoverPartitions(name)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioned} LOCATION '{location}'")
+    if partition:
+        spark.catalog.recoverPartitions(name)
     return name
 
 

@@ -13,9 +13,9 @@ from tidemark.operators.mart import build_mart
 from tidemark.plans import ingestion
 from tidemark.plans.mart import DEFAULT_AS_OF, read_mart_by_state, write_mart_by_state
 from tidemark.plans.stage import STAGE_CLIENTES_COLUMNS, STAGE_ENDERECOS_COLUMNS, rebuild_stage
-from tidemark.plans.validation import clientes_valid_standard
+from tidemark.plans.validation import clientes_valid_standard, enderecos_valid_standard
 from tidemark.sources import feeds, layers
-from tidemark.sources.feeds import CLIENTES_COLUMNS, with_columns_of
+from tidemark.sources.feeds import CLIENTES_COLUMNS, ENDERECOS_COLUMNS, with_columns_of
 from tidemark.workspace import new_run_dir, stored
 
 log = logging.getLogger(__name__)
@@ -66,14 +66,14 @@ def raw_partition_publish(spark: SparkSession, data_dir: str, day: dt.date | str
     return layers.read_raw(spark, layers.layer_path(target, "raw", "clientes"), "clientes").select(*CLIENTES_COLUMNS)
 
 
-def write_history_as_delivered(valid_clientes: DataFrame, path: str, optional: str = "canal") -> None:
-    """Write valid customer history partitioned by day, leaving ``optional``
+def write_history_as_delivered(valid_rows: DataFrame, path: str, optional: str = "canal") -> None:
+    """Write valid history partitioned by day, leaving ``optional``
     out of the files of days where no row carries it (the deliveries that
     did not have that column yet)."""
-    valid_clientes = stored(valid_clientes, "valid-history")
-    carried = valid_clientes.groupBy(DAY).agg(F.count(optional).alias("_n"))
-    with_column = valid_clientes.join(carried.where(F.col("_n") > 0).select(DAY), DAY, "left_semi")
-    without = valid_clientes.join(carried.where(F.col("_n") == 0).select(DAY), DAY, "left_semi").drop(optional)
+    valid_rows = stored(valid_rows, "valid-history")
+    carried = valid_rows.groupBy(DAY).agg(F.count(optional).alias("_n"))
+    with_column = valid_rows.join(carried.where(F.col("_n") > 0).select(DAY), DAY, "left_semi")
+    without = valid_rows.join(carried.where(F.col("_n") == 0).select(DAY), DAY, "left_semi").drop(optional)
     layers.replace_day_partitions(without, path)
     layers.replace_day_partitions(with_column, path)
 
@@ -89,3 +89,11 @@ def raw_history_merged_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     path = layers.layer_path(new_run_dir(spark, "history"), "raw", "clientes")
     write_history_as_delivered(clientes_valid_standard(spark, data_dir), path)
     return with_columns_of(read_merged_history(spark, path), CLIENTES_COLUMNS).select(*CLIENTES_COLUMNS)
+
+
+def enderecos_history_merged_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the valid address history as delivered (with and without
+    ``complemento``) and read it back with merged columns."""
+    path = layers.layer_path(new_run_dir(spark, "history"), "raw", "enderecos")
+    write_history_as_delivered(enderecos_valid_standard(spark, data_dir), path, "complemento")
+    return with_columns_of(read_merged_history(spark, path), ENDERECOS_COLUMNS).select(*ENDERECOS_COLUMNS)
