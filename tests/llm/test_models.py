@@ -79,3 +79,15 @@ def test_passages(spark):
     assert [(p.start, p.end) for p in rows[n + 3].passages] == [(0, 120)] and rows[n + 4].first_other == n + 3
     assert [rows[i].repeated_words for i in (n + 2, n + 5, *range(10, n))] == [0] * (2 + len(ODD))
     assert rows[n + 6].repeated_words == 70
+
+
+def test_passages_behind_an_edited_version(spark):
+    # The first document of each three holds the passage with too many edits.
+    passage = [prose(60, 500 + i).split() for i in range(20)]
+    edited = [" ".join([*p[:15], "other", *p[16:45], "other", *p[46:]]) for p in passage]
+    later = [" ".join([prose(30, 600 + i), *passage[i % 20], prose(30, 700 + i)]) for i in range(40)]
+    rows = {r.doc_id: r for r in passages.repeated_passages(table(spark, edited + later)).collect()}
+    assert [rows[10 + i].repeated_words for i in range(20)] == [0] * 20
+    for i in range(40):
+        assert [(p.start, p.end) for p in rows[30 + i].passages] == [(30, 90)]
+        assert rows[30 + i].first_other == 30 + (i + 20) % 40
