@@ -73,3 +73,13 @@ def test_terms_that_give_an_entity_away(spark):
         assert "Zebulon" not in rows[10 + i].text and "980" not in rows[10 + i].text and "<phone>" in rows[10 + i].text
         assert rows[10 + i].n_chars == len(rows[10 + i].text)
     assert all(rows[10 + i].text == texts[i] for i in range(4, 64))
+
+
+def test_disclosing_terms_go_from_all_texts(spark):
+    # Made up: a short name and a customer code, far from the one number they belong to.
+    known = [f"Bo K77X {prose(40 + i, i)} +1 980 555 6268 {prose(40, 50 + i)} bo." for i in range(5)]
+    alone = f"{prose(30, 80)} Bo {prose(30, 81)}"
+    others = [prose(60, 90 + i) + " Bob 6268" for i in range(200)]
+    rows = {r.doc_id: r.text for r in privacy.sanitise(table(spark, [*known, alone, *others])).collect()}
+    assert not any(re.search(r"\b(bo|k77x)\b", rows[10 + i].lower()) for i in range(6))
+    assert all(rows[16 + i] == text for i, text in enumerate(others))

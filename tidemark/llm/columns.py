@@ -30,7 +30,7 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str | Column) -> Column:
     """Array of (start, end, value) of the leftmost non-overlapping matches of a
     pattern that never matches nothing. Places count code points from 0, end
     exclusive."""

@@ -2,18 +2,19 @@
 
 Patterns find e-mail addresses, IP addresses, card numbers (Luhn) and telephone
 numbers. Removing those is not always enough: a name that the corpus only ever
-shows beside one telephone number still says whose text it is. So each term near
-a finding gets a disclosure score, the pointwise mutual information of term and
-entity over the information of the entity itself:
+shows with one telephone number still says whose text it is. So each term of a
+text with a finding gets a disclosure score, the pointwise mutual information of
+term and entity over the information of the entity itself:
 
     log(N * n(c, t) / (n(c) * n(t))) / log(N / n(c))
 
 with document counts over the whole corpus: N documents, n(c) with the entity,
-n(t) with the term anywhere, n(c, t) with the term within ``REACH`` characters
-of the entity. 1 means that the term determines the entity. Terms above one
-threshold are generalised to a placeholder, above a higher one removed. A term
-must stand beside the entity in two or more different surroundings, so neither
-chance nor copies of one text count as evidence.
+n(t) with the term, n(c, t) with both, the term outside of all findings. 1 means
+that the term determines the entity. Terms above one threshold are generalised to a
+placeholder, above a higher one removed, wherever they stand in any text. A term is
+a run of letters and digits. It must share texts with the entity in which the
+``REACH`` characters on each side of the entity differ, so neither chance nor copies
+of one text count as evidence.
 
 Everything is column expressions. Null texts count as empty and stay null.
 Rows that repeat a doc_id share their added spans.
@@ -21,6 +22,8 @@ Rows that repeat a doc_id share their added spans.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,8 +41,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-#: A word of four or more letters; a character must follow, so that none is cut off.
-_TERM = r"(?<!\p{L})\p{L}{4,}+(?=\P{L})"
+_IN_TERM = r"[\p{L}\p{M}\p{N}]"
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -61,67 +63,85 @@ def base_spans(text: Column) -> Column:
     return F.concat(*map(of, PATTERNS))
 
 
-def _document_frequency(docs: DataFrame) -> DataFrame:
-    """(term, n_t): the documents that hold each term."""
-    terms = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    hashed = docs.where("text is not null").select(F.explode(terms).alias("t")).select(F.xxhash64("t").alias("term"))
-    return hashed.groupBy("term").agg(F.count("*").alias("n_t"))
-
-
-def _terms_nearby(found: DataFrame) -> DataFrame:
-    """(doc_id, entity, around, term, start, end) for each term near a span."""
-    near = found.select("doc_id", F.explode("near").alias("s"))
-    sides = [
-        near.select("doc_id", "s.entity", "s.around", F.col(f"s.{side}_at").alias("at"), F.explode(matches(F.col(f"s.{side}"), _TERM)).alias("m"))
-        for side in ("before", "after")
-    ]
-    # A term at the very start of its surroundings may be cut off.
-    return sides[0].unionByName(sides[1]).where("m.start > 0").select(
-        "doc_id", "entity", "around", F.xxhash64(F.lower("m.value")).alias("term"),
-        (F.col("at") + F.col("m.start")).alias("start"), (F.col("at") + F.col("m.end")).alias("end"),
-    )
+def _replaced(text: Column, spans: Column, label: Callable[[Column], Column]) -> Column:
+    """The text with a label for each span; spans are in order of their start."""
+    def step(state: Column, s: Column) -> Column:
+        shown = F.concat(state["out"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), label(s))
+        return F.struct(
+            F.greatest(state["at"], s["end"]).alias("at"), F.when(s["start"] < state["at"], state["out"]).otherwise(shown).alias("out")
+        )
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    return F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+
+
+def _terms(text: Column) -> Column:
+    """The different terms of a text, as written."""
+    return F.array_remove(F.array_distinct(F.split(text, f"[^{_IN_TERM[1:-1]}]+")), "")
+
+
+def _hashed(terms: Column) -> Column:
+    return F.array_distinct(F.transform(terms, lambda t: F.xxhash64(F.lower(t))))
+
+
+def _disclosing_terms(docs: DataFrame, found: DataFrame, generalise_at: float, remove_at: float) -> DataFrame:
+    """(term, kind): the hash of each term that discloses an entity."""
+    n = float(max(found.count(), 2))
+    held = found.select("doc_id", F.explode("near").alias("s")).groupBy("doc_id", "s.entity").agg(F.min("s.around").alias("around"))
+    entities = held.groupBy("entity").agg(F.count("*").alias("n_c"), F.min("around").alias("a"), F.max("around").alias("b"))
+    entities = entities.where((F.col("a") != F.col("b")) & (F.col("n_c") < n)).select("entity", "n_c")
+    # No more common term can reach the lower score, even if it is in all texts with the entity.
+    most = 1.001 * n ** (1 - generalise_at) * F.col("n_c") ** generalise_at
+    held = stored(held.join(entities, "entity").withColumn("most", most), "shared-entities")
+
+    frequency = docs.where("text is not null").select(F.explode(_hashed(_terms(F.col("text")))).alias("term")).groupBy("term").agg(F.count("*").alias("n_t"))
+    terms = found.join(held.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.explode("terms").alias("term"))
+    terms = terms.join(frequency.where("n_t > 1"), "term")
+    pairs = terms.join(held, "doc_id").where("n_t <= most").groupBy("entity", "term", "n_c", "n_t").agg(
+        F.count_distinct("doc_id").alias("n_ct"), F.min("around").alias("a"), F.max("around").alias("b")).where("a != b")
+    score = F.log(n * F.col("n_ct") / (F.col("n_c") * F.col("n_t"))) / F.log(n / F.col("n_c"))
+    kind = F.when(score >= remove_at, "removed").when(score >= generalise_at, "generalised")
+    return pairs.select("term", kind.alias("kind")).where("kind is not null").groupBy("term").agg(F.max("kind").alias("kind"))
+
+
+def _occurrences(docs: DataFrame, disclosing: DataFrame) -> DataFrame:
+    """(doc_id, added): the places (kind, start, end) of the terms in all texts."""
+    written = docs.select("doc_id", F.explode(_terms(F.col("text"))).alias("written"))
+    holding = written.join(disclosing, F.xxhash64(F.lower("written")) == F.col("term")).groupBy(F.col("doc_id").alias("_id")).agg(
+        F.collect_set("written").alias("all"), F.collect_set(F.when(F.col("kind") == "removed", F.col("written"))).alias("removed"))
+    texts = docs.select("doc_id", "text").join(stored(holding, "disclosed-texts"), F.col("doc_id") == F.col("_id"))
+    pattern = F.concat(F.lit(f"(?<!{_IN_TERM})(?:"), F.array_join("all", "|"), F.lit(f")(?!{_IN_TERM})"))
+    places = F.transform(matches(F.col("text"), pattern), lambda m: F.struct(
+        F.when(F.array_contains("removed", m["value"]), "removed").otherwise("generalised").alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
+    return texts.select("doc_id", places.alias("added")).groupBy("doc_id").agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("added")))).alias("added"))
 
 
 def find_spans(docs: DataFrame, generalise_at: float = 0.8, remove_at: float = 0.95) -> DataFrame:
     """(doc_id, base, added) for every row: arrays of (kind, start, end), ``base``
-    from the patterns and ``added`` the terms that disclose them."""
+    from the patterns and ``added`` the terms that disclose an entity."""
     text = F.coalesce(F.col("text"), F.lit(""))
 
-    def surroundings(span: Column, padded: Column) -> Column:
-        # ``padded`` has a blank at each end, so places are one higher in it.
-        first = F.greatest(span["start"] + 1 - REACH, F.lit(0))
-        before = F.substring(padded, first + 1, span["start"] + 1 - first)
-        after = F.substring(padded, span["end"] + 2, F.lit(REACH))
-        return F.struct(
-            F.xxhash64(span["kind"], span["value"]).alias("entity"), F.xxhash64(before, after).alias("around"),
-            F.concat(before, F.lit(" ")).alias("before"), (first - 1).alias("before_at"),
-            F.concat(F.lit(" "), after).alias("after"), (span["end"] - 1).alias("after_at"),
-        )
+    def surroundings(span: Column) -> Column:
+        first = F.greatest(span["start"] - REACH, F.lit(0))
+        before = F.substring("text", first + 1, span["start"] - first)
+        after = F.substring("text", span["end"] + 1, F.lit(REACH))
+        return F.struct(F.xxhash64(span["kind"], span["value"]).alias("entity"), F.xxhash64(before, after).alias("around"))
 
     spans = docs.select("doc_id", text.alias("text"), base_spans(text).alias("base"))
-    near = F.when(F.size("base") > 0, let(
-        F.concat(F.lit(" "), "text", F.lit(" ")), lambda padded: F.transform("base", lambda s: surroundings(s, padded))
-    ))
     places = F.transform("base", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    found = stored(spans.select("doc_id", near.alias("near"), places.alias("places")).withColumnRenamed("places", "base"), "personal-data")
-
-    terms = stored(_terms_nearby(found), "terms-nearby")
-    pairs = terms.groupBy("entity", "term").agg(F.count_distinct("doc_id").alias("n_ct"), F.count_distinct("around").alias("seen")).where("seen > 1")
-    entities = found.select("doc_id", F.explode("near.entity").alias("entity")).groupBy("entity").agg(F.count_distinct("doc_id").alias("n_c"))
-    n = F.lit(float(max(found.count(), 2)))
-    score = F.log(n * F.col("n_ct") / (F.col("n_c") * F.col("n_t"))) / F.log(n / F.col("n_c"))
-    disclosing = (
-        pairs.join(entities, "entity").join(_document_frequency(docs), "term").where(F.col("n_c") < n)
-        .select("entity", "term", F.when(score >= remove_at, "removed").when(score >= generalise_at, "generalised").alias("kind"))
-        .where("kind is not null")
-    )
-    added = terms.join(disclosing, ["entity", "term"]).groupBy("doc_id", "start", "end").agg(F.max("kind").alias("kind"))
-    added = added.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("added"))
+    in_order = F.sort_array(F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    outside = _replaced(F.col("text"), in_order, lambda s: F.lit(" "))
+    found = stored(spans.select(
+        "doc_id", F.when(F.size("base") > 0, F.transform("base", surroundings)).alias("near"),
+        F.when(F.size("base") > 0, _hashed(_terms(outside))).alias("terms"), places.alias("places"),
+    ).withColumnRenamed("places", "base"), "personal-data")
+    disclosing = stored(_disclosing_terms(docs, found, generalise_at, remove_at), "disclosing-terms")
 
     def apart(s: Column) -> Column:
         return ~F.exists("base", lambda b: (s["start"] < b["end"]) & (b["start"] < s["end"]))
 
-    return found.drop("near").join(added, "doc_id", "left").withColumn(
+    return found.select("doc_id", "base").join(_occurrences(docs, disclosing), "doc_id", "left").withColumn(
         "added", F.filter(F.coalesce("added", F.array().cast("array<struct<kind:string,start:int,end:int>>")), apart)
     )
 
@@ -134,16 +154,7 @@ def sanitise(docs: DataFrame) -> DataFrame:
         F.concat("base", "added"), lambda s: F.struct(s["start"], s["end"], s["kind"])
     )).alias("_spans")).where(F.size("_spans") > 0).dropDuplicates(["_id"])
     text = F.col("text")
-
-    def step(state: Column, s: Column) -> Column:
-        label = F.when(s["kind"] == "removed", "").otherwise(F.concat(F.lit("<"), s["kind"], F.lit(">")))
-        shown = F.concat(state["out"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), label)
-        return F.struct(
-            F.greatest(state["at"], s["end"]).alias("at"), F.when(s["start"] < state["at"], state["out"]).otherwise(shown).alias("out")
-        )
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate("_spans", start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    clean = _replaced(text, F.col("_spans"), lambda s: F.when(s["kind"] == "removed", "").otherwise(F.concat(F.lit("<"), s["kind"], F.lit(">"))))
     joined = docs.join(spans, F.col("doc_id") == F.col("_id"), "left")
     joined = joined.withColumn("text", F.when(F.col("_spans").isNull(), text).otherwise(clean)).drop("_id", "_spans")
     return joined.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else joined
