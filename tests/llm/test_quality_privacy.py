@@ -83,3 +83,11 @@ def test_disclosing_terms_go_from_all_texts(spark):
     rows = {r.doc_id: r.text for r in privacy.sanitise(table(spark, [*known, alone, *others])).collect()}
     assert not any(re.search(r"\b(bo|k77x)\b", rows[10 + i].lower()) for i in range(6))
     assert all(rows[16 + i] == text for i, text in enumerate(others))
+
+
+def test_rare_words_of_near_copies_stay(spark):
+    # Made up: two versions of one text with a number, edited beside it.
+    words = [*prose(90, 1).split(), "Quorvik", *prose(90, 2).split()]
+    copies = [" ".join([*words[:60], edit, "+1 980 555 6268", *words[60:]]) for edit in ("call", "ring")]
+    rows = {r.doc_id: r.text for r in privacy.sanitise(table(spark, [*copies, *(prose(60, 90 + i) for i in range(60))])).collect()}
+    assert [rows[10 + i] for i in range(2)] == [c.replace("+1 980 555 6268", "<phone>") for c in copies]

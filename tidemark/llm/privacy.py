@@ -12,9 +12,9 @@ with document counts over the whole corpus: N documents, n(c) with the entity,
 n(t) with the term, n(c, t) with both, the term outside of all findings. 1 means
 that the term determines the entity. Terms above one threshold are generalised to a
 placeholder, above a higher one removed, wherever they stand in any text. A term is
-a run of letters and digits. It must share texts with the entity in which the
-``REACH`` characters on each side of the entity differ, so neither chance nor copies
-of one text count as evidence.
+a run of letters and digits. It must share two texts with the entity that are no
+near copies of each other, as those share all their rare words: copies are told by
+the smallest hashes of their runs of three words.
 
 Everything is column expressions. Null texts count as empty and stay null.
 Rows that repeat a doc_id share their added spans.
@@ -27,10 +27,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.columns import let, matches
+from tidemark.llm.columns import let, matches, words
 from tidemark.workspace import stored
 
-REACH = 64
+#: Hash functions for near copies, and how many smallest hashes two copies share.
+HASHES, COPY = 16, 5
 _LOCAL = "[A-Za-z0-9._%+-]"
 #: Kind -> pattern. Possessive repeats and the checks for a fresh start find the
 #: same text as plain ones, but in time linear in its length.
@@ -84,12 +85,19 @@ def _hashed(terms: Column) -> Column:
     return F.array_distinct(F.transform(terms, lambda t: F.xxhash64(F.lower(t))))
 
 
+def _sketch(text: Column) -> Column:
+    """The smallest hash of all runs of three words by each hash function."""
+    def hashed(w: Column) -> Column:
+        return F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)))
+
+    return let(let(words(text), hashed), lambda h: F.array(*(F.array_min(F.transform(h, lambda x: F.xxhash64(x, F.lit(k)))) for k in range(HASHES))))
+
+
 def _disclosing_terms(docs: DataFrame, found: DataFrame, generalise_at: float, remove_at: float) -> DataFrame:
     """(term, kind): the hash of each term that discloses an entity."""
     n = float(max(found.count(), 2))
-    held = found.select("doc_id", F.explode("near").alias("s")).groupBy("doc_id", "s.entity").agg(F.min("s.around").alias("around"))
-    entities = held.groupBy("entity").agg(F.count("*").alias("n_c"), F.min("around").alias("a"), F.max("around").alias("b"))
-    entities = entities.where((F.col("a") != F.col("b")) & (F.col("n_c") < n)).select("entity", "n_c")
+    held = found.select("doc_id", "sketch", F.explode("entities").alias("entity")).dropDuplicates(["doc_id", "entity"])
+    entities = held.groupBy("entity").agg(F.count("*").alias("n_c")).where((F.col("n_c") > 1) & (F.col("n_c") < n))
     # No more common term can reach the lower score, even if it is in all texts with the entity.
     most = 1.001 * n ** (1 - generalise_at) * F.col("n_c") ** generalise_at
     held = stored(held.join(entities, "entity").withColumn("most", most), "shared-entities")
@@ -97,11 +105,14 @@ def _disclosing_terms(docs: DataFrame, found: DataFrame, generalise_at: float, r
     frequency = docs.where("text is not null").select(F.explode(_hashed(_terms(F.col("text")))).alias("term")).groupBy("term").agg(F.count("*").alias("n_t"))
     terms = found.join(held.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.explode("terms").alias("term"))
     terms = terms.join(frequency.where("n_t > 1"), "term")
-    pairs = terms.join(held, "doc_id").where("n_t <= most").groupBy("entity", "term", "n_c", "n_t").agg(
-        F.count_distinct("doc_id").alias("n_ct"), F.min("around").alias("a"), F.max("around").alias("b")).where("a != b")
+    together = stored(terms.join(held, "doc_id").where("n_t <= most").drop("most"), "shared-terms")
+    pairs = together.groupBy("entity", "term", "n_c", "n_t").agg(
+        F.count_distinct("doc_id").alias("n_ct"), F.min(F.struct("doc_id", "sketch"))["sketch"].alias("first"))
     score = F.log(n * F.col("n_ct") / (F.col("n_c") * F.col("n_t"))) / F.log(n / F.col("n_c"))
     kind = F.when(score >= remove_at, "removed").when(score >= generalise_at, "generalised")
-    return pairs.select("term", kind.alias("kind")).where("kind is not null").groupBy("term").agg(F.max("kind").alias("kind"))
+    pairs = pairs.select("entity", "term", "first", kind.alias("kind")).where("kind is not null")
+    alike = F.size(F.filter(F.zip_with("sketch", "first", lambda x, y: x == y), lambda same: same))
+    return together.select("entity", "term", "sketch").join(pairs, ["entity", "term"]).where(alike < COPY).groupBy("term").agg(F.max("kind").alias("kind"))
 
 
 def _occurrences(docs: DataFrame, disclosing: DataFrame) -> DataFrame:
@@ -122,19 +133,14 @@ def find_spans(docs: DataFrame, generalise_at: float = 0.8, remove_at: float = 0
     from the patterns and ``added`` the terms that disclose an entity."""
     text = F.coalesce(F.col("text"), F.lit(""))
 
-    def surroundings(span: Column) -> Column:
-        first = F.greatest(span["start"] - REACH, F.lit(0))
-        before = F.substring("text", first + 1, span["start"] - first)
-        after = F.substring("text", span["end"] + 1, F.lit(REACH))
-        return F.struct(F.xxhash64(span["kind"], span["value"]).alias("entity"), F.xxhash64(before, after).alias("around"))
-
     spans = docs.select("doc_id", text.alias("text"), base_spans(text).alias("base"))
     places = F.transform("base", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     in_order = F.sort_array(F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
     outside = _replaced(F.col("text"), in_order, lambda s: F.lit(" "))
+    some = F.size("base") > 0
     found = stored(spans.select(
-        "doc_id", F.when(F.size("base") > 0, F.transform("base", surroundings)).alias("near"),
-        F.when(F.size("base") > 0, _hashed(_terms(outside))).alias("terms"), places.alias("places"),
+        "doc_id", F.when(some, F.transform("base", lambda s: F.xxhash64(s["kind"], s["value"]))).alias("entities"),
+        F.when(some, _hashed(_terms(outside))).alias("terms"), F.when(some, _sketch(outside)).alias("sketch"), places.alias("places"),
     ).withColumnRenamed("places", "base"), "personal-data")
     disclosing = stored(_disclosing_terms(docs, found, generalise_at, remove_at), "disclosing-terms")
 
