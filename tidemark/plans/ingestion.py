@@ -7,7 +7,9 @@ replaces exactly that day (dynamic partition overwrite).
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+from collections.abc import Iterable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,8 @@ log = logging.getLogger(__name__)
 DAY = "data_processamento"
 SUMMARY_COLUMNS = ["data_processamento", "clientes_rows", "enderecos_rows", "clientes_errors", "enderecos_errors"]
 
+SUMMARY_SCHEMA = T.StructType([T.StructField(c, T.DateType() if c == DAY else T.LongType()) for c in SUMMARY_COLUMNS])
+
 
 def _counts(judged: DataFrame, prefix: str) -> DataFrame:
     return judged.groupBy(DAY).agg(
@@ -43,29 +47,44 @@ def summary_of(judged_c: DataFrame, judged_e: DataFrame) -> DataFrame:
     )
 
 
-def _clear_clean_days(spark: SparkSession, root: str, judged_days: DataFrame) -> None:
-    """Empty the logs that an earlier run left for days judged without failure."""
-    summary = spark.read.parquet(layers.layer_path(root, "summary")).join(judged_days.distinct(), DAY, "left_semi")
-    folders = [
-        f"entidade={entity}/{DAY}={r[DAY].isoformat()}"
-        for r in summary.where("clientes_errors = 0 or enderecos_errors = 0").collect()  # one row for each day
-        for entity in ("clientes", "enderecos") if r[f"{entity}_errors"] == 0
-    ]
+def read_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The per-day summary as stored, also when no day has been written yet."""
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(layers.layer_path(root, "summary")).select(*SUMMARY_COLUMNS)
+
+
+def _clear_days(spark: SparkSession, root: str, judged_days: DataFrame, days: Iterable[dt.date]) -> None:
+    """Empty what an earlier run left behind: raw partitions of judged days without
+    a valid row, logs of judged days without a failure, and everything of ``days``
+    that have no rows any more."""
+    found = {r[DAY]: r for r in read_summary(spark, root).join(judged_days.distinct(), DAY, "left_semi").collect()}  # one row for each day
+    gone = sorted(set(days) - set(found))
+
+    def without(count: str) -> list[str]:
+        return [f"{DAY}={d.isoformat()}" for d in [*gone, *(d for d, r in found.items() if r[count] == 0)]]
+
     record = T.StructType([f for f in layers.REJECTION_SCHEMA if f.name not in ("entidade", DAY)])
-    layers.empty_day_partitions(spark, layers.layer_path(root, "logs"), folders, record, "json")
+    logs = [f"entidade={entity}/{folder}" for entity in layers.RAW_SCHEMAS for folder in without(f"{entity}_errors")]
+    layers.empty_day_partitions(spark, layers.layer_path(root, "logs"), logs, record, "json")
+    for entity, schema in layers.RAW_SCHEMAS.items():
+        row = T.StructType([f for f in schema if f.name != DAY])
+        layers.empty_day_partitions(spark, layers.layer_path(root, "raw", entity), without(f"{entity}_rows"), row)
+    counts = T.StructType([f for f in SUMMARY_SCHEMA if f.name != DAY])
+    layers.empty_day_partitions(spark, layers.layer_path(root, "summary"), [f"{DAY}={d.isoformat()}" for d in gone], counts)
 
 
 def ingest_standard(
     clientes_rows: DataFrame,
     enderecos_rows: DataFrame,
     root: str,
+    days: Iterable[dt.date] = (),
 ) -> DataFrame:
     """Judge both feeds, write valid rows to ``root/raw`` with all their columns,
     also those the schema doesn't declare, records to
     ``root/logs`` and the per-day summary to ``root/summary``; return the
     summary as read back from storage.
 
-    Inputs are distinct source rows. The judged frames are persisted once and
+    Inputs are distinct source rows. Each day they hold is replaced; of ``days`` also
+    those that they have no rows for. The judged frames are persisted once and
     feed the valid rows, the logs, the owner keys and the counts.
     """
     spark = clientes_rows.sparkSession
@@ -77,14 +96,12 @@ def ingest_standard(
         layers.replace_day_partitions(passing(judged_e, [*ENDERECOS_COLUMNS, *feeds.extra_columns(enderecos_rows, "enderecos")]), layers.layer_path(root, "raw", "enderecos"))
         records = failure_records(judged_c, "clientes").unionByName(failure_records(judged_e, "enderecos"))
         layers.write_rejection_log(records, layers.layer_path(root, "logs"))
-        summary_path = layers.layer_path(root, "summary")
-        layers.replace_day_partitions(summary_of(judged_c, judged_e), summary_path)
-        _clear_clean_days(spark, root, judged_c.select(DAY).unionAll(judged_e.select(DAY)))
+        layers.replace_day_partitions(summary_of(judged_c, judged_e), layers.layer_path(root, "summary"))
+        _clear_days(spark, root, judged_c.select(DAY).unionAll(judged_e.select(DAY)), days)
     finally:
         judged_c.unpersist()
         judged_e.unpersist()
-    summary = spark.read.parquet(summary_path).select(*SUMMARY_COLUMNS)
-    return summary
+    return read_summary(spark, root)
 
 
 def raw_ingestion_daily(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -36,6 +36,13 @@ def address_snapshot(valid_enderecos: DataFrame, updated_at: Column | None = Non
     return snapshot(valid_enderecos, "id_endereco", updated_at).select(*STAGE_ENDERECOS_COLUMNS)
 
 
+#: Entity -> key, snapshot columns, and how to build its snapshot.
+SNAPSHOTS = {
+    "clientes": ("id_cliente", STAGE_CLIENTES_COLUMNS, customer_snapshot),
+    "enderecos": ("id_endereco", STAGE_ENDERECOS_COLUMNS, address_snapshot),
+}
+
+
 def valid_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Valid typed customer and address rows of every day."""
     judged_c, judged_e = judge_feeds_at(spark, data_dir)

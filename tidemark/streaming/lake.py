@@ -177,7 +177,7 @@ def current_state_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def summary(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(layers.layer_path(root, "summary")).select(*ingestion.SUMMARY_COLUMNS)
+    return ingestion.read_summary(spark, root)
 
 
 def rejection_counts(spark: SparkSession, root: str) -> DataFrame:
