@@ -74,18 +74,17 @@ def test_stopped_incremental_mart_resumes_and_equals_full_build(spark, sf0001):
     root = new_run_dir(spark, "test-lake")
     first_days = F.col("data_processamento") <= dt.date(2026, 1, 10)
     ingestion.ingest_standard(feeds.clientes(spark, sf0001).where(first_days), feeds.enderecos(spark, sf0001).where(first_days), root)
-    days, done = incremental.raw_days(spark, root), []
-    for day in days[:3]:
-        incremental.merge_day(spark, root, day, done)
-        done.append(day)
-    for day in days[:2]:  # stopped after merging the third day
-        incremental_mart.refresh_mart_day(spark, root, day, done)
+    days = incremental.raw_days(spark, root)
+    incremental.merge_days(spark, root, days[:3])
+    for number, day in enumerate(days[:2], 1):  # stopped after merging the third day
+        incremental_mart.refresh_mart(spark, root, [(number, day)])
     incremental_mart.compact_mart(spark, root)
-    assert incremental_mart.refresh_new_days(spark, root) == days[2:]
+    assert incremental.merge_new_days(spark, root) == days[3:]
+    assert incremental_mart.refresh_merges(spark, root) == days[2:]
     snapshots = [incremental.current_snapshot(spark, root, entity) for entity in ("clientes", "enderecos")]
     expected = rows_of(build_mart(*snapshots, mart.DEFAULT_AS_OF).select(*STATE_MART_COLUMNS))
     assert expected and rows_of(incremental_mart.current_mart(spark, root)) == expected
-    assert incremental_mart.refresh_new_days(spark, root) == []
+    assert incremental_mart.refresh_merges(spark, root) == []
     incremental_mart.compact_mart(spark, root)
     assert rows_of(incremental_mart.current_mart(spark, root)) == expected
 

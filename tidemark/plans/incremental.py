@@ -1,111 +1,122 @@
-"""Incremental stage maintenance, one processing day at a time.
+"""Incremental stage maintenance: each processing day is merged by itself.
 
-Layout under the lake root:
+The latest version of a key over all days is the latest of its latest versions within
+each day. So merging a day only reads that day's raw partition and never the snapshot,
+and a late, repeated or corrected day is merged like any other.
 
-* ``stage_versions/<entity>/day=YYYY-MM-DD/``: the snapshot after merging
-  that day. Each merge writes a new folder, never the one it reads.
-* ``stage_progress/YYYY-MM-DD.done``: a marker per merged day, written after
-  both snapshots. A stopped run resumes after the last marked day.
+Layout under the lake root:
 
-A snapshot row keeps its ``data_atualizacao`` until another version replaces
-it, so merging an already merged day changes nothing at all.
+* ``stage_days/<entity>/data_processamento=YYYY-MM-DD/``: the latest version of each
+  key among the valid rows of that day, with its update time.
+* ``stage_merges/``: a marker per merge, numbered, set when both entities are written.
+  A stopped run merges the days without one.
+* ``stage_base/<entity>/merge=N/``: the snapshot after merge N, written by
+  ``compact_stage`` now and then so that readers need not go through all days;
+  ``stage_compacted/`` has its markers.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemark.operators.latest import VERSION_ORDER, latest_per_key
+from tidemark.operators.latest import latest_per_key
 from tidemark.plans import ingestion
-from tidemark.plans.stage import STAGE_CLIENTES_COLUMNS, STAGE_ENDERECOS_COLUMNS
+from tidemark.plans.stage import SNAPSHOTS
 from tidemark.sources import feeds, layers, markers
 from tidemark.workspace import new_run_dir
 
 DAY = "data_processamento"
-KEYS = {"clientes": "id_cliente", "enderecos": "id_endereco"}
-COLUMNS = {"clientes": STAGE_CLIENTES_COLUMNS, "enderecos": STAGE_ENDERECOS_COLUMNS}
+STAGE_SCHEMAS = {
+    entity: T.StructType([*schema.fields, T.StructField("data_atualizacao", T.TimestampType())]) for entity, schema in layers.RAW_SCHEMAS.items()
+}
 
 
-def merged_days(spark: SparkSession, progress_path: str) -> list[dt.date]:
-    """Days already merged, ascending."""
-    return markers.marked_days(spark, progress_path)
+def merges(spark: SparkSession, root: str) -> list[tuple[int, dt.date]]:
+    """(number, day) of every merge, in their order."""
+    return markers.steps(spark, layers.layer_path(root, "stage_merges"))
 
 
-def _version(root: str, area: str, entity: str | None, day: dt.date) -> str:
-    parts = [area] + ([entity] if entity else []) + [f"day={day.isoformat()}"]
-    return layers.layer_path(root, *parts)
+def raw_days(spark: SparkSession, root: str) -> list[dt.date]:
+    """Processing days present in the raw layer, from its per-day summary."""
+    return sorted(r[0] for r in ingestion.read_summary(spark, root).select(DAY).distinct().collect())
+
+
+def merge_days(spark: SparkSession, root: str, days: Sequence[dt.date], stamp: Column | None = None) -> None:
+    """Merge the raw partitions of ``days`` into the stage, all in one pass, whether or
+    not they have been merged before."""
+    done = merges(spark, root)
+    for entity, (key, columns, _) in SNAPSHOTS.items():
+        raw = layers.read_raw(spark, layers.layer_path(root, "raw", entity), entity).where(F.col(DAY).isin(list(days)))
+        latest = latest_per_key(raw, [DAY, key]).withColumn("data_atualizacao", F.current_timestamp() if stamp is None else stamp)
+        path = layers.layer_path(root, "stage_days", entity)
+        layers.replace_day_partitions(latest.select(*columns), path)
+        again = sorted(set(days) & {day for _, day in done})
+        if again:
+            left = {r[0] for r in raw.select(DAY).distinct().collect()}
+            empty = latest.select(*columns).drop(DAY).schema
+            layers.empty_day_partitions(spark, path, [f"{DAY}={d.isoformat()}" for d in again if d not in left], empty)
+    for number, day in enumerate(sorted(days), done[-1][0] + 1 if done else 1):
+        markers.add_step(spark, layers.layer_path(root, "stage_merges"), number, day)
 
 
-def merge_snapshot(previous: DataFrame | None, new_rows: DataFrame, key: str, stamp: Column) -> DataFrame:
-    """Latest version per key over the previous snapshot and a day's valid
-    rows. A tie between identical source rows keeps the stored row, with its
-    update time; any other winner is stamped with ``stamp``."""
-    fresh = new_rows.withColumn("data_atualizacao", F.lit(None).cast("timestamp")).withColumn("_stored", F.lit(0))
-    if previous is None:
-        union = fresh
-    else:
-        union = previous.withColumn("_stored", F.lit(1)).unionByName(fresh)
-    winners = latest_per_key(union, key, [*VERSION_ORDER, "_stored"])
-    return winners.withColumn(
-        "data_atualizacao", F.when(F.col("_stored") == 1, F.col("data_atualizacao")).otherwise(stamp)
-    ).drop("_stored")
+def merge_new_days(spark: SparkSession, root: str) -> list[dt.date]:
+    """Merge every raw day that has not been merged, older ones included."""
+    done = {day for _, day in merges(spark, root)}
+    todo = [d for d in raw_days(spark, root) if d not in done]
+    if todo:
+        merge_days(spark, root, todo)
+    return todo
 
 
-def raw_day(spark: SparkSession, root: str, entity: str, day: dt.date) -> DataFrame:
-    """One day's raw partition, read from its own folder (nothing else is listed)."""
-    base = layers.layer_path(root, "raw", entity)
-    path = f"{base}/{DAY}={day.isoformat()}"
+def day_versions(spark: SparkSession, root: str, entity: str, days: Sequence[dt.date]) -> DataFrame:
+    """The latest version of each key within each of the merged ``days``."""
+    path = layers.layer_path(root, "stage_days", entity)
     if not markers.exists(spark, path):
-        return spark.createDataFrame([], layers.RAW_SCHEMAS[entity])
-    return (
-        spark.read.schema(layers.RAW_SCHEMAS[entity]).option("basePath", base).parquet(path)
-    )
-
-
-def merge_day(spark: SparkSession, root: str, day: dt.date, done: list[dt.date] | None = None,
-              stamp: Column | None = None) -> None:
-    """Merge one day's raw partitions into both snapshots and mark the day.
-
-    ``done``: the days already merged, if the caller knows them."""
-    stamp = F.current_timestamp() if stamp is None else stamp
-    progress = layers.layer_path(root, "stage_progress")
-    done = merged_days(spark, progress) if done is None else done
-    before = [d for d in done if d < day]
-    for entity, key in KEYS.items():
-        previous = None
-        if before:
-            previous = spark.read.parquet(_version(root, "stage_versions", entity, before[-1]))
-        merged = merge_snapshot(previous, raw_day(spark, root, entity, day), key, stamp).select(*COLUMNS[entity])
-        layers.write_table(merged, _version(root, "stage_versions", entity, day))
-    markers.mark_day(spark, progress, day)
+        return spark.createDataFrame([], STAGE_SCHEMAS[entity])
+    return spark.read.schema(STAGE_SCHEMAS[entity]).parquet(path).where(F.col(DAY).isin(list(days)))
 
 
-def raw_days(spark: SparkSession, root: str) -> list[dt.date]:
-    """Processing days present in the raw layer, from its per-day summary."""
-    summary = spark.read.parquet(layers.layer_path(root, "summary")).select(DAY).distinct()
-    return sorted(r[0] for r in summary.collect())
+def versions(spark: SparkSession, root: str, entity: str, until: int) -> DataFrame:
+    """Rows among which each key's latest version after merge ``until`` is: those of
+    the newest base that still holds, and of the days merged since."""
+    done = merges(spark, root)
+    base = max((
+        n for n, _ in markers.steps(spark, layers.layer_path(root, "stage_compacted"))
+        # A base holds until a day in it is merged again.
+        if n <= until and not {d for m, d in done if m > n} & {d for m, d in done if m <= n}
+    ), default=0)
+    days = sorted({d for n, d in done if base < n <= until})
+    found = [day_versions(spark, root, entity, days)]
+    if base:
+        found.append(spark.read.schema(STAGE_SCHEMAS[entity]).parquet(layers.layer_path(root, "stage_base", entity, f"merge={base}")))
+    return reduce(DataFrame.unionByName, found).select(*SNAPSHOTS[entity][1])
 
 
-def merge_new_days(spark: SparkSession, root: str) -> list[dt.date]:
-    """Merge, in ascending order, every raw day after the last merged one."""
-    done = merged_days(spark, layers.layer_path(root, "stage_progress"))
-    todo = [d for d in raw_days(spark, root) if not done or d > done[-1]]
-    for day in todo:
-        merge_day(spark, root, day, done)
-        done.append(day)
-    return todo
+def snapshot_after(spark: SparkSession, root: str, entity: str, merge: int, keys: DataFrame | None = None) -> DataFrame:
+    """The snapshot after a merge, of all keys or of those given."""
+    key = SNAPSHOTS[entity][0]
+    rows = versions(spark, root, entity, merge)
+    return latest_per_key(rows if keys is None else rows.join(keys, key, "left_semi"), key)
 
 
-def snapshot_after(spark: SparkSession, root: str, entity: str, day: dt.date) -> DataFrame:
-    """The snapshot as stored after merging ``day``."""
-    return spark.read.parquet(_version(root, "stage_versions", entity, day)).select(*COLUMNS[entity])
+def current_snapshot(spark: SparkSession, root: str, entity: str) -> DataFrame:
+    return snapshot_after(spark, root, entity, max((n for n, _ in merges(spark, root)), default=0))
 
 
-def current_snapshot(spark: SparkSession, root: str, entity: str) -> DataFrame:
-    return snapshot_after(spark, root, entity, merged_days(spark, layers.layer_path(root, "stage_progress"))[-1])
+def compact_stage(spark: SparkSession, root: str) -> None:
+    """Write both current snapshots whole, as the base for later merges."""
+    done = merges(spark, root)
+    number, day = done[-1]
+    if number not in {n for n, _ in markers.steps(spark, layers.layer_path(root, "stage_compacted"))}:
+        for entity in SNAPSHOTS:
+            layers.write_table(current_snapshot(spark, root, entity), layers.layer_path(root, "stage_base", entity, f"merge={number}"))
+        markers.add_step(spark, layers.layer_path(root, "stage_compacted"), number, day)
 
 
 def prepared_lake(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
@@ -118,24 +129,7 @@ def prepared_lake(spark: SparkSession, data_dir: str, root: str | None = None) -
 def stage_incremental_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ingest the feeds, merge the raw layer day by day into both snapshots
     and return the customer snapshot after the last day. With the ``root`` of an
-    earlier run it goes on after that run's last day."""
+    earlier run it goes on with the days that run did not merge."""
     root = prepared_lake(spark, data_dir, root)
     merge_new_days(spark, root)
     return current_snapshot(spark, root, "clientes")
-
-
-def affected_customers(old_c: DataFrame | None, new_c: DataFrame, old_e: DataFrame | None, new_e: DataFrame) -> DataFrame:
-    """Customers whose snapshot row changed, or who are named by an address
-    row that changed, before or after the change."""
-    def changed(old, new, key):
-        if old is None:
-            return new
-        return new.join(old.select(key, "arquivo", "linha_arquivo", DAY), [key, "arquivo", "linha_arquivo", DAY], "left_anti")
-    c = changed(old_c, new_c, "id_cliente").select("id_cliente")
-    moved = changed(old_e, new_e, "id_endereco")
-    e_new = moved.select("id_cliente")
-    ids = c.unionAll(e_new)
-    if old_e is not None:
-        e_old = old_e.join(moved.select("id_endereco"), "id_endereco", "left_semi").select("id_cliente")
-        ids = ids.unionAll(e_old)
-    return ids.where(F.col("id_cliente").isNotNull()).distinct()

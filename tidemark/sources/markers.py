@@ -54,3 +54,13 @@ def marked_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(
         s.getPath().getName()[: -len(".done")] for s in fs.listStatus(hpath) if s.getPath().getName().endswith(".done")
     )
+
+
+def add_step(spark: SparkSession, folder: str, number: int, day: dt.date) -> None:
+    """Note that step ``number`` of a job dealt with ``day``. A day may come up again."""
+    mark_name(spark, folder, f"{number:09}.{day.isoformat()}")
+
+
+def steps(spark: SparkSession, folder: str) -> list[tuple[int, dt.date]]:
+    """(number, day) of all steps, by number."""
+    return [(int(n), dt.date.fromisoformat(d)) for n, d in (name.split(".") for name in marked_names(spark, folder))]
