@@ -458,3 +458,17 @@ ENDERECOS_REJECTED_ROWS = _rejected_rows(
 MART_CATALOG_EXPORT = f"""
 SELECT {", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in _STATE_MART_COLUMNS.split(", "))} FROM ({STATE_MART})
 """
+
+# One label for each pair of counter registrations that clerks have reviewed.
+DUPLICATE_CUSTOMER_PAIRS_LABELLED = r"""
+WITH clear AS (
+  SELECT least(id_cadastro_a, id_cadastro_b) AS id_menor, greatest(id_cadastro_a, id_cadastro_b) AS id_maior,
+         regexp_replace(lower(veredito), '^\s+|\s+$', '', 'g') AS v, revisado_em, id_revisao
+  FROM revisoes
+  WHERE id_cadastro_a <> id_cadastro_b
+    AND id_cadastro_a IN (SELECT id_cadastro FROM cadastros) AND id_cadastro_b IN (SELECT id_cadastro FROM cadastros)
+)
+SELECT id_menor, id_maior, last(v ORDER BY revisado_em NULLS FIRST, id_revisao) = 'mesma pessoa' AS mesma_pessoa,
+       count(*)::BIGINT AS revisoes, count(DISTINCT v) = 1 AS unanime
+FROM clear WHERE v IN ('mesma pessoa', 'pessoas diferentes') GROUP BY ALL
+"""
