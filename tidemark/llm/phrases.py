@@ -115,7 +115,7 @@ def count_phrases(docs: DataFrame, sizes: range, pairs: np.ndarray | None = None
     shared = None if pairs is None else docs.sparkSession.sparkContext.broadcast(pairs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_parts(batches, "text"):
+        for batch in in_parts(batches, "text", 2 << 20):
             stream = word_stream(batch.column("text"), _TABLE)
             if not len(stream.row):
                 continue
