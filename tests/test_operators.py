@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.components import connected_components
 from tidemark.operators.latest import latest_per_key
-from tidemark.operators.sequence import event_hour, with_neighbours
+from tidemark.operators.sequence import with_neighbours
 
 
 def history_rows(seed=7, keys=30, hot_rows=400):
@@ -33,7 +33,7 @@ ORDER = ["data_evento", "data_processamento", "arquivo", "linha_arquivo"]
 
 def test_neighbours_equal_plain_window(spark):
     df = spark.createDataFrame(history_rows(), SCHEMA)
-    got = with_neighbours(df, "key", ORDER, ["status", "linha_arquivo"], event_hour(), want_next=True, want_position=True)
+    got = with_neighbours(df, "key", ORDER, ["status", "linha_arquivo"], want_next=True, want_position=True)
     w = Window.partitionBy("key").orderBy(*ORDER)
     row = F.struct("status", "linha_arquivo")
     expected = df.select(
@@ -44,6 +44,20 @@ def test_neighbours_equal_plain_window(spark):
     assert a == b
 
 
+def test_a_busy_instant_is_spread_over_tasks(spark):
+    busy = spark.range(40_000).selectExpr("7L key", "timestamp_ntz'2026-01-01 08:00:00' data_evento", "date'2026-01-01' data_processamento", "'f' arquivo", "id linha_arquivo", "'ativo' status")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as if the rows filled many tasks
+    try:
+        got = with_neighbours(busy, "key", ORDER, ["linha_arquivo"]).withColumn("task", F.spark_partition_id())
+        rows = got.select("linha_arquivo", "_prev.linha_arquivo", "task").toPandas()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    rows.columns = ["row", "previous", "task"]
+    rows = rows.sort_values("row")
+    assert rows.previous.isna().sum() == 1 and (rows.previous[1:] == rows.row[1:] - 1).all()
+    assert rows.task.value_counts().max() < 30_000
+
+
 def test_latest_per_key_breaks_ties(spark):
     rows = history_rows(seed=3, keys=10, hot_rows=50)
     df = spark.createDataFrame(rows, SCHEMA)

@@ -1,40 +1,39 @@
 """Neighbours in a per-key ordered history, without a hot-key bottleneck.
 
 A window partitioned only by the key sends every row of a key to one task,
-so a key holding a third of all rows would serialise the job. Here each key's
-history is cut into buckets that are monotone in the order (for event
-histories, the hour of the event time). The window runs per (key, bucket);
-the neighbours across bucket edges and the running position come from a
-small per-(key, bucket) summary, whose window per key only sees one row per
-bucket.
+so a key holding a third of all rows would serialise the job. Here the whole history
+is dealt by ranges of key and order, so a key of any size, even with most of its rows
+in one instant, is spread over as many ranges as it fills. The window runs per key and
+range; the neighbours across the edges of ranges and the running position come from a
+small summary of each key and range, whose window per key only sees one row per range.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.workspace import stored
+
 
 def with_neighbours(
     df: DataFrame,
     key: str,
     order: Sequence[str],
     payload: Sequence[str],
-    bucket: Column,
     want_next: bool = False,
     want_position: bool = False,
 ) -> DataFrame:
     """Add ``_prev`` (struct of ``payload`` of the previous row of the same
-    key, null for the first), optionally ``_next`` and ``_position`` (from 1).
-
-    ``bucket`` must not decrease along ``order`` within a key.
-    """
+    key, null for the first), optionally ``_next`` and ``_position`` (from 1)."""
     row = F.struct(*[F.col(c) for c in payload])
     ordering = F.struct(*[F.col(c) for c in order])
-    w = Window.partitionBy(key, "_bucket").orderBy(*order)
-    out = df.withColumn("_bucket", bucket).withColumn("_prev_in", F.lag(row).over(w))
+    w = Window.partitionBy(key, "_range").orderBy(*order)
+    # Written once, so that both uses below see the same ranges.
+    ranges = stored(df.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    out = ranges.withColumn("_prev_in", F.lag(row).over(w))
     if want_next:
         out = out.withColumn("_next_in", F.lead(row).over(w))
     if want_position:
@@ -45,10 +44,10 @@ def with_neighbours(
         aggs.append(F.min_by(row, ordering).alias("_first"))
     if want_position:
         aggs.append(F.count("*").alias("_n"))
-    per_bucket = out.groupBy(key, "_bucket").agg(*aggs)
-    wk = Window.partitionBy(key).orderBy("_bucket")
-    edges = per_bucket.withColumn("_carry_prev", F.lag("_last").over(wk))
-    keep = [key, "_bucket", "_carry_prev"]
+    summary = out.groupBy(key, "_range").agg(*aggs)
+    wk = Window.partitionBy(key).orderBy("_range")
+    edges = summary.withColumn("_carry_prev", F.lag("_last").over(wk))
+    keep = [key, "_range", "_carry_prev"]
     if want_next:
         edges = edges.withColumn("_carry_next", F.lead("_first").over(wk))
         keep.append("_carry_next")
@@ -58,9 +57,9 @@ def with_neighbours(
         )
         keep.append("_offset")
 
-    out = out.join(edges.select(*keep), [key, "_bucket"], "inner")
+    out = out.join(edges.select(*keep), [key, "_range"], "inner")
     out = out.withColumn("_prev", F.coalesce(F.col("_prev_in"), F.col("_carry_prev")))
-    drop = ["_prev_in", "_carry_prev", "_bucket"]
+    drop = ["_prev_in", "_carry_prev", "_range"]
     if want_next:
         out = out.withColumn("_next", F.coalesce(F.col("_next_in"), F.col("_carry_next")))
         drop += ["_next_in", "_carry_next"]
@@ -69,9 +68,3 @@ def with_neighbours(
         drop += ["_pos_in", "_offset"]
     return out.drop(*drop)
 
-
-def event_hour(column: str = "data_evento") -> Column:
-    """Hours since 1970 of a zoneless timestamp, independent of the session
-    time zone."""
-    c = F.col(column)
-    return F.unix_date(F.to_date(c)).cast("bigint") * 24 + F.hour(c)

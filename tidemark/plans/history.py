@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.latest import latest_per_key
-from tidemark.operators.sequence import event_hour, with_neighbours
+from tidemark.operators.sequence import with_neighbours
 from tidemark.plans.stage import valid_feeds
 from tidemark.plans.validation import clientes_valid_standard
 
@@ -46,9 +46,9 @@ def scd2(valid: DataFrame, key: str, tracked: list[str]) -> DataFrame:
     row's (null equal to null), then number the kept rows and give each the
     validity interval up to the next kept row's event time."""
     payload = [*tracked, *ORDER]
-    with_prev = with_neighbours(valid, key, ORDER, payload, event_hour())
+    with_prev = with_neighbours(valid, key, ORDER, payload)
     kept = with_prev.where(~_same_as_previous(tracked)).drop("_prev")
-    numbered = with_neighbours(kept, key, ORDER, ["data_evento"], event_hour(), want_next=True, want_position=True)
+    numbered = with_neighbours(kept, key, ORDER, ["data_evento"], want_next=True, want_position=True)
     return numbered.select(
         key,
         F.col("_position").alias("versao"),
@@ -73,7 +73,7 @@ def enderecos_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status changes between consecutive valid versions of each customer."""
     valid = clientes_valid_standard(spark, data_dir)
-    pairs = with_neighbours(valid, "id_cliente", ORDER, ["status"], event_hour())
+    pairs = with_neighbours(valid, "id_cliente", ORDER, ["status"])
     changes = pairs.where(F.col("_prev").isNotNull() & ~F.col("status").eqNullSafe(F.col("_prev.status")))
     return changes.groupBy(F.col("_prev.status").alias("de"), F.col("status").alias("para")).agg(
         F.count("*").alias("transicoes"), F.count_distinct("id_cliente").alias("clientes")
@@ -84,7 +84,7 @@ def address_owner_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses whose valid history names more than one owner."""
     _, valid_e = valid_feeds(spark, data_dir)
     ordering = F.struct(*[F.col(c) for c in ORDER])
-    pairs = with_neighbours(valid_e, "id_endereco", ORDER, ["id_cliente"], event_hour())
+    pairs = with_neighbours(valid_e, "id_endereco", ORDER, ["id_cliente"])
     changed = (F.col("_prev").isNotNull() & ~F.col("id_cliente").eqNullSafe(F.col("_prev.id_cliente"))).cast("int")
     summary = pairs.groupBy("id_endereco").agg(
         F.count_distinct("id_cliente").alias("proprietarios"),

@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.sequence import event_hour, with_neighbours
+from tidemark.operators.sequence import with_neighbours
 from tidemark.plans.history import ORDER
 from tidemark.plans.reports import age_band
 from tidemark.plans.stage import valid_feeds
@@ -71,7 +71,7 @@ def deactivation_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk, between 0 and 1, that each active customer's next change makes
     it inactive or suspended, with the features behind it."""
     valid_c, _ = valid_feeds(spark, data_dir)
-    versions = with_neighbours(valid_c, "id_cliente", ORDER, ["status"], event_hour(), want_next=True, want_position=True)
+    versions = with_neighbours(valid_c, "id_cliente", ORDER, ["status"], want_next=True, want_position=True)
     featured = _features(versions).withColumn("canal", F.col("_canal"))
     examples = featured.where((F.col("status") == "ativo") & F.col("_next").isNotNull()).select(
         *FEATURES, F.when(F.col("_next.status").isin("inativo", "suspenso"), 1).otherwise(0).alias("label")
