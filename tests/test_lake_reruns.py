@@ -10,7 +10,7 @@ from tests.xlsx_builder import Inline, build
 from tidemark.plans import ingestion, mart
 from tidemark.plans.workbooks import ingest_workbooks
 from tidemark.sources import feeds, layers, xlsx
-from tidemark.streaming.lake import rejection_counts, update_rejection_counts
+from tidemark.streaming.lake import rejection_counts, run_feed_stream, update_rejection_counts
 from tidemark.streaming.workbooks import DELIVERY_SCHEMA
 from tidemark.workspace import new_run_dir
 
@@ -68,6 +68,34 @@ def test_unknown_columns_reach_the_raw_layer(spark, tmp_path):
         assert row["novo campo"] == "5"
 
 
+def test_unknown_workbook_columns_reach_the_raw_layer(spark):
+    def book(name, *more):
+        return build({
+            "clientes": [[*CLIENT_HEADER, *more], [7, "Ana", Inline("a@example.com"), "000.000.007-00", "1990-01-01", "ativo", f"{DAY} 08:00:00", None, *(f"{name} {c}" for c in more)]],
+            "enderecos": [[*ADDRESS_HEADER, "cpf"], [1, 7, "01310-100", "Rua A", "1", "Centro", "Cidade", "SP", f"{DAY} 08:00:00", "x"]],
+        })
+
+    files = [("a", book("a")), ("b", book("b", "novo campo", "Canal")), ("c", book("c", "NOVO CAMPO", "arquivo"))]
+    rows = [(i, f"in/{DAY}/{name}.xlsx", DAY, dt.datetime(2026, 1, 12, i), data) for i, (name, data) in enumerate(files)]
+    root = new_run_dir(spark, "test-extra-workbooks")
+    ingest_workbooks(spark, spark.createDataFrame(rows, DELIVERY_SCHEMA), root)
+    raw = {r.arquivo[-6]: r for r in spark.read.parquet(layers.layer_path(root, "raw", "clientes")).collect()}
+    assert [(r["NOVO CAMPO"], r["Canal_extra"], r["arquivo_extra"], r["canal"]) for _, r in sorted(raw.items())] == [
+        (None, None, None, None), ("b novo campo", "b Canal", None, None), ("c NOVO CAMPO", None, "c arquivo", None)]
+    assert {r.cpf for r in spark.read.parquet(layers.layer_path(root, "raw", "enderecos")).collect()} == {"x"}
+
+
+def test_unknown_streamed_columns_reach_the_raw_layer(spark, tmp_path):
+    for entity, rows, schema in (("clientes", [customer(1)], feeds.CLIENTES_SCHEMA), ("enderecos", [address(1)], feeds.ENDERECOS_SCHEMA)):
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "landing" / entity))
+        spark.createDataFrame([(*rows[0][:1], 2, *rows[0][2:])], schema).withColumn("novo campo", F.lit(5)).write.mode("append").parquet(str(tmp_path / "landing" / entity))
+    root = new_run_dir(spark, "test-extra-stream")
+    run_feed_stream(spark, str(tmp_path / "landing"), root, str(tmp_path / "checkpoint"))
+    for entity in ("clientes", "enderecos"):
+        rows = spark.read.parquet(layers.layer_path(root, "raw", entity)).collect()
+        assert sorted((r.linha_arquivo, r["novo campo"]) for r in rows) == [(1, None), (2, "5")]
+
+
 def test_basic_log_grows_with_each_run(spark, tmp_path):
     spark.createDataFrame([customer(1, email="broken"), customer(2)], feeds.CLIENTES_SCHEMA).write.parquet(str(tmp_path / "clientes.parquet"))
     spark.createDataFrame([address(1)], feeds.ENDERECOS_SCHEMA).write.parquet(str(tmp_path / "enderecos.parquet"))

@@ -43,7 +43,7 @@ def run_full_refresh(spark: SparkSession, clientes_rows: DataFrame, enderecos_ro
 def full_refresh(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Full refresh of a fresh lake from the feeds; returns the mart."""
     root = new_run_dir(spark, "lake-full")
-    return run_full_refresh(spark, feeds.clientes(spark, data_dir), feeds.enderecos(spark, data_dir), root, as_of)
+    return run_full_refresh(spark, *(feeds.delivered(spark, data_dir, entity) for entity in ("clientes", "enderecos")), root, as_of)
 
 
 def publish_day(spark: SparkSession, source_root: str, target_root: str, day: dt.date | str) -> None:

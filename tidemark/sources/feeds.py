@@ -66,6 +66,33 @@ def extra_columns(rows: DataFrame, entity: str) -> list[str]:
     return [c for c in rows.columns if c not in SCHEMAS[entity].names]
 
 
+#: Holds the undeclared columns of a row as a JSON object, so that tables which gather
+#: files of different layouts have one schema. ``unpacked`` makes columns of them again.
+OTHERS = "outras_colunas"
+
+
+def packed(rows: DataFrame, entity: str) -> DataFrame:
+    """``rows`` with their undeclared columns in ``OTHERS``, null where none has a value."""
+    others = [c for c in extra_columns(rows, entity) if c != OTHERS]
+    if not others:
+        return rows.withColumn(OTHERS, F.lit(None).cast("string"))
+    values = F.map_filter(F.create_map(*(x for c in others for x in (F.lit(c), F.col(f"`{c}`").cast("string")))), lambda _, v: v.isNotNull())
+    return rows.withColumn(OTHERS, F.when(F.size(values) > 0, F.to_json(values))).drop(*(f"`{c}`" for c in others))
+
+
+def unpacked(rows: DataFrame, entity: str) -> DataFrame:
+    """``rows`` with a column for each name in ``OTHERS``. Names that differ only in case
+    share one column; one that equals a declared name but for case gets ``_extra``."""
+    values = F.from_json(OTHERS, "map<string,string>")
+    names: dict[str, list[str]] = {}
+    for (name,) in rows.where(F.col(OTHERS).isNotNull()).select(F.explode(F.map_keys(values)).alias("name")).distinct().orderBy("name").collect():  # column names
+        names.setdefault(name.lower(), []).append(name)
+    columns = {
+        spelled[0] + ("_extra" if lower in SCHEMAS[entity].names else ""): F.coalesce(*(F.element_at(values, F.lit(n)) for n in spelled)) for lower, spelled in names.items()
+    }
+    return (rows.withColumns(columns) if columns else rows).drop(OTHERS)
+
+
 def delivered(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     """Distinct source rows of a feed with every column it came with: declared
     ones typed and null where absent, unknown ones as text after them."""

@@ -28,6 +28,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.operators.latest import VERSION_ORDER, latest_per_key
 from tidemark.operators.mart import build_mart
@@ -78,10 +79,15 @@ def feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
     stream, tagged with ``entidade``. Files are taken in arrival order."""
     streams = []
     for entity in ("clientes", "enderecos"):
-        reader = spark.readStream.schema(feeds.SCHEMAS[entity])
+        # A stream needs its schema before it starts; columns that come up later are read from the next start on.
+        path = layers.layer_path(landing, entity)
+        arrived = not spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path).select("path").isEmpty()
+        found = spark.read.option("mergeSchema", True).parquet(path) if arrived else spark.createDataFrame([], feeds.SCHEMAS[entity])
+        more = [found.schema[c] for c in feeds.extra_columns(found, entity)]
+        reader = spark.readStream.schema(T.StructType([*feeds.SCHEMAS[entity], *more]))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        streams.append(reader.parquet(layers.layer_path(landing, entity)).withColumn("entidade", F.lit(entity)))
+        streams.append(feeds.packed(reader.parquet(path), entity).withColumn("entidade", F.lit(entity)))
     return streams[0].unionByName(streams[1], allowMissingColumns=True)
 
 
@@ -97,14 +103,14 @@ def _latest_version(spark: SparkSession, root: str, before: int) -> int | None:
 
 def _landed(spark: SparkSession, root: str, entity: str, days: list[dt.date]) -> DataFrame:
     base = layers.layer_path(root, "landed", entity)
-    rows = spark.read.schema(feeds.SCHEMAS[entity]).option("basePath", base).parquet(base)
-    return feeds.distinct_source_rows(rows.where(F.col(DAY).isin(days)).select(*FEED_COLUMNS[entity]))
+    rows = spark.read.schema(T.StructType([*feeds.SCHEMAS[entity], T.StructField(feeds.OTHERS, T.StringType())])).option("basePath", base).parquet(base)
+    return feeds.distinct_source_rows(feeds.unpacked(rows.where(F.col(DAY).isin(days)).select(*FEED_COLUMNS[entity], feeds.OTHERS), entity))
 
 
 def process_batch(root: str, batch: DataFrame, batch_id: int) -> None:
     spark = batch.sparkSession
     for entity in ("clientes", "enderecos"):
-        batch.where(F.col("entidade") == entity).select(*FEED_COLUMNS[entity]).write.mode("overwrite") \
+        batch.where(F.col("entidade") == entity).select(*FEED_COLUMNS[entity], feeds.OTHERS).write.mode("overwrite") \
             .partitionBy(DAY).parquet(layers.layer_path(root, "landed", entity, f"batch={batch_id}"))
     # The days one batch touches are few (files arrive by day). As a list of
     # values they prune the day folders that each step reads.
