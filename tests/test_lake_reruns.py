@@ -5,9 +5,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tests.lakes import layers_of
 from tests.test_workbooks import ADDRESS_HEADER, CLIENT_HEADER
 from tests.xlsx_builder import Inline, build
-from tidemark.plans import ingestion, mart
+from tidemark.plans import ingestion, mart, refresh
 from tidemark.plans.workbooks import ingest_workbooks
 from tidemark.sources import feeds, layers, xlsx
 from tidemark.streaming.lake import rejection_counts, run_feed_stream, update_rejection_counts
@@ -117,3 +118,57 @@ def test_export_keeps_line_breaks_and_quotes(spark, tmp_path):
 def test_large_whole_numbers_keep_their_digits():
     assert xlsx._number_text("9007199254740993") == "9007199254740993"
     assert xlsx._number_text("7.0") == "7" and xlsx._number_text("8.5") == "8.5"
+
+
+def workbook(*keys, owner=None):
+    """A readable workbook with these customers and an address of ``owner``."""
+    return build({
+        "clientes": [CLIENT_HEADER, *([k, "Ana", Inline("a@example.com"), f"000.000.{k:03}-00", "1990-01-01", "ativo", f"{DAY} 08:00:00", None] for k in keys)],
+        "enderecos": [ADDRESS_HEADER, [1, owner or keys[0], "01310-100", "Rua A", "1", "Centro", "Cidade", "SP", f"{DAY} 08:00:00"]],
+    })
+
+
+def delivered(spark, *files):
+    """Deliveries of (id, file name, content, day), received in the order of their ids."""
+    return spark.createDataFrame([(i, name, day, dt.datetime(2026, 1, 12, i), data) for i, name, data, day in files], DELIVERY_SCHEMA)
+
+
+def test_new_delivery_of_a_workbook_takes_the_place_of_the_earlier_one(spark):
+    root, next_day = new_run_dir(spark, "test-again"), DAY + dt.timedelta(days=1)
+
+    def state(*files):
+        summary = sorted(tuple(r) for r in ingest_workbooks(spark, delivered(spark, *files), root).collect())
+        raw = layers.read_raw(spark, layers.layer_path(root, "raw", "clientes"), "clientes")
+        return summary, {(r.arquivo, r.id_cliente) for r in raw.collect()}, layers.read_rejection_log(spark, layers.layer_path(root, "logs")).count()
+
+    # Only unreadable files in a new lake.
+    assert state((1, "a", b"broken", DAY)) == ([], set(), 0)
+    assert state((2, "a", workbook(7, 8, owner=5), DAY), (3, "b", workbook(5), next_day)) == (
+        [(DAY, 2, 0, 0, 1), (next_day, 1, 1, 0, 0)], {("a", 7), ("a", 8), ("b", 5)}, 1)
+    assert state((4, "a", workbook(9), DAY))[1:] == ({("a", 9), ("b", 5)}, 0)
+    # Received earlier than what counts now, though read later.
+    assert state((0, "a", workbook(6), DAY))[1] == {("a", 9), ("b", 5)}
+    assert state((5, "a", b"broken", DAY)) == ([(next_day, 1, 1, 0, 0)], {("b", 5)}, 0)
+
+
+def test_full_refresh_joins_feeds_and_workbooks_in_one_batch(spark):
+    clientes, enderecos = (spark.createDataFrame(rows, schema) for rows, schema in (
+        ([customer(1)], feeds.CLIENTES_SCHEMA), ([address(1, owner="8")], feeds.ENDERECOS_SCHEMA)))
+    landed = f"in/{DAY}/a.xlsx"
+    files = delivered(spark, (1, "b", workbook(8), DAY), (2, landed, workbook(9), DAY), (3, "c", b"broken", DAY))
+    root = new_run_dir(spark, "test-all")
+    clientes = clientes.withColumn("novo", F.lit("x"))
+    mart_rows = refresh.run_full_refresh_all(spark, clientes, enderecos, files, root)
+    # The feed's address of customer 8, who comes in the workbook, ties with the workbook's own.
+    assert {(r.id_cliente, r.id_endereco) for r in mart_rows.collect()} == {(7, None), (8, 1)}
+    raw = spark.read.parquet(layers.layer_path(root, "raw", "clientes"))
+    assert {(r.arquivo, r.id_cliente, r.novo) for r in raw.collect()} == {(landed, 7, "x"), ("b", 8, None)}
+    assert [r.arquivo for r in spark.read.parquet(layers.layer_path(root, "quarantine")).collect()] == ["c"]
+    first = layers_of(spark, root)
+    refresh.run_full_refresh_all(spark, clientes, enderecos, files, root)
+    assert layers_of(spark, root) == first
+    # Without a readable workbook the lake is that of the feeds alone.
+    roots = [new_run_dir(spark, "test-all") for _ in range(2)]
+    refresh.run_full_refresh_all(spark, clientes, enderecos, files.where("id_planilha = 3"), roots[0])
+    refresh.run_full_refresh(spark, clientes, enderecos, roots[1])
+    assert layers_of(spark, roots[0]) == layers_of(spark, roots[1])

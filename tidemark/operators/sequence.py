@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 from tidemark.workspace import stored
 
 
+def _in_ranges(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    # Written once, so that all uses see the same ranges.
+    return stored(df.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+
+
 def with_neighbours(
     df: DataFrame,
     key: str,
@@ -31,8 +36,7 @@ def with_neighbours(
     row = F.struct(*[F.col(c) for c in payload])
     ordering = F.struct(*[F.col(c) for c in order])
     w = Window.partitionBy(key, "_range").orderBy(*order)
-    # Written once, so that both uses below see the same ranges.
-    ranges = stored(df.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    ranges = _in_ranges(df, key, order)
     out = ranges.withColumn("_prev_in", F.lag(row).over(w))
     if want_next:
         out = out.withColumn("_next_in", F.lead(row).over(w))
@@ -68,3 +72,15 @@ def with_neighbours(
         drop += ["_pos_in", "_offset"]
     return out.drop(*drop)
 
+
+
+def with_last_known(df: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
+    """Add ``_known``: the last ``value`` that isn't null, of this row or those before it
+    in the same key."""
+    ranges = _in_ranges(df, key, order)
+    in_range = Window.partitionBy(key, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    last = F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order)))
+    before = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    edges = ranges.groupBy(key, "_range").agg(last.alias("_last")).select(key, "_range", F.last("_last", ignorenulls=True).over(before).alias("_carried"))
+    out = ranges.withColumn("_in", F.last(value, ignorenulls=True).over(in_range)).join(edges, [key, "_range"])
+    return out.withColumn("_known", F.coalesce("_in", "_carried")).drop("_in", "_carried", "_range")

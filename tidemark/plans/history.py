@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.latest import latest_per_key
-from tidemark.operators.sequence import with_neighbours
+from tidemark.operators.sequence import with_last_known, with_neighbours
 from tidemark.plans.stage import valid_feeds
 from tidemark.plans.validation import clientes_valid_standard
 
@@ -95,6 +95,26 @@ def address_owner_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.where(F.col("proprietarios") >= 2)
 
 
+def changes_on_closed_accounts(valid_c: DataFrame, valid_e: DataFrame) -> DataFrame:
+    """Address rows whose owner's latest customer event up to then left it inactive or suspended.
+
+    Both histories are put in one order, where an address event follows the customer
+    events of its time, and each address takes the last customer event before it."""
+    customers = valid_c.select("id_cliente", *ORDER, F.lit(0).alias("_kind"), F.struct("status", "data_evento").alias("_owner"))
+    addresses = valid_e.select("id_cliente", *ORDER, F.lit(1).alias("_kind"), "id_endereco")
+    events = customers.unionByName(addresses, allowMissingColumns=True)
+    known = with_last_known(events, "id_cliente", ["data_evento", "_kind", *ORDER[1:]], "_owner").where("_kind = 1")
+    return known.where(F.col("_known.status").isin("inativo", "suspenso")).select(
+        "arquivo", "linha_arquivo", "id_endereco", "id_cliente", "data_evento", F.col("_known.status").alias("status"),
+        F.col("_known.data_evento").alias("evento_cliente"))
+
+
+def address_changes_on_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Address changes made while the owner's account was closed: misuse, or a reactivation
+    that was missed."""
+    return changes_on_closed_accounts(*valid_feeds(spark, data_dir))
+
+
 def late_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per entity and day: valid events, those that arrived after a newer
     event of the same key had been delivered on an earlier day, and the

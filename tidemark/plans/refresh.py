@@ -5,17 +5,19 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.mart import build_mart
-from tidemark.plans import ingestion
+from tidemark.plans import ingestion, workbooks
 from tidemark.plans.mart import DEFAULT_AS_OF, read_mart_by_state, write_mart_by_state
 from tidemark.plans.stage import STAGE_CLIENTES_COLUMNS, STAGE_ENDERECOS_COLUMNS, rebuild_stage
 from tidemark.plans.validation import clientes_valid_standard, enderecos_valid_standard
 from tidemark.sources import feeds, layers
 from tidemark.sources.feeds import CLIENTES_COLUMNS, ENDERECOS_COLUMNS, with_columns_of
+from tidemark.sources.workbook import read_deliveries
 from tidemark.workspace import new_run_dir, stored
 
 log = logging.getLogger(__name__)
@@ -46,6 +48,30 @@ def full_refresh(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFA
     return run_full_refresh(spark, *(feeds.delivered(spark, data_dir, entity) for entity in ("clientes", "enderecos")), root, as_of)
 
 
+def run_full_refresh_all(spark: SparkSession, clientes_rows: DataFrame, enderecos_rows: DataFrame, deliveries: DataFrame, root: str,
+                         as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Like ``run_full_refresh`` over the landed feeds and the delivered workbooks together:
+    a day is one batch whichever way its rows came. Workbooks whose name occurs in a feed
+    have landed already and aren't opened."""
+    run_id = uuid.uuid4().hex[:12]
+    landed = clientes_rows.select("arquivo").unionAll(enderecos_rows.select("arquivo")).distinct()
+    workbooks.land_workbooks(spark, deliveries.join(landed, "arquivo", "left_anti"), root, run_id)
+    both = [
+        feeds.unpacked(feeds.packed(rows, entity).unionByName(delivered), entity)
+        for entity, rows, delivered in zip(feeds.SCHEMAS, (clientes_rows, enderecos_rows), workbooks.landed_rows(spark, root, run_id))
+    ]
+    mart = run_full_refresh(spark, *both, root, as_of)
+    workbooks.finish_run(spark, root, run_id)
+    return mart
+
+
+def full_refresh_all_deliveries(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Full refresh of a fresh lake from the feeds and all workbooks; returns the mart."""
+    rows = (feeds.delivered(spark, data_dir, entity) for entity in feeds.SCHEMAS)
+    deliveries = read_deliveries(spark, feeds.table_path(data_dir, "planilhas"))
+    return run_full_refresh_all(spark, *rows, deliveries, new_run_dir(spark, "lake-all"), as_of)
+
+
 def publish_day(spark: SparkSession, source_root: str, target_root: str, day: dt.date | str) -> None:
     """Copy one processing day of both raw tables to another location, keeping
     the partition layout and replacing only that day there. The day filter on

@@ -77,7 +77,7 @@ def packed(rows: DataFrame, entity: str) -> DataFrame:
     if not others:
         return rows.withColumn(OTHERS, F.lit(None).cast("string"))
     values = F.map_filter(F.create_map(*(x for c in others for x in (F.lit(c), F.col(f"`{c}`").cast("string")))), lambda _, v: v.isNotNull())
-    return rows.withColumn(OTHERS, F.when(F.size(values) > 0, F.to_json(values))).drop(*(f"`{c}`" for c in others))
+    return rows.select(*(c for c in rows.columns if c in SCHEMAS[entity].names), F.when(F.size(values) > 0, F.to_json(values)).alias(OTHERS))
 
 
 def unpacked(rows: DataFrame, entity: str) -> DataFrame:
