@@ -51,16 +51,10 @@ def full_refresh(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFA
 def run_full_refresh_all(spark: SparkSession, clientes_rows: DataFrame, enderecos_rows: DataFrame, deliveries: DataFrame, root: str,
                          as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Like ``run_full_refresh`` over the landed feeds and the delivered workbooks together:
-    a day is one batch whichever way its rows came. Workbooks whose name occurs in a feed
-    have landed already and aren't opened."""
+    a day is one batch whichever way its rows came."""
     run_id = uuid.uuid4().hex[:12]
-    landed = clientes_rows.select("arquivo").unionAll(enderecos_rows.select("arquivo")).distinct()
-    workbooks.land_workbooks(spark, deliveries.join(landed, "arquivo", "left_anti"), root, run_id)
-    both = [
-        feeds.unpacked(feeds.packed(rows, entity).unionByName(delivered), entity)
-        for entity, rows, delivered in zip(feeds.SCHEMAS, (clientes_rows, enderecos_rows), workbooks.landed_rows(spark, root, run_id))
-    ]
-    mart = run_full_refresh(spark, *both, root, as_of)
+    workbooks.land_new_workbooks(deliveries, clientes_rows, enderecos_rows, root, run_id)
+    mart = run_full_refresh(spark, *workbooks.with_landed_rows(clientes_rows, enderecos_rows, root, run_id), root, as_of)
     workbooks.finish_run(spark, root, run_id)
     return mart
 
