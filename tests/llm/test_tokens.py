@@ -11,12 +11,12 @@ from tests.llm.texts import ODD, prose, table
 from tidemark.llm import packing, token_counts, token_records
 from tidemark.llm.encoding import WordEncoder, tokenizer_file
 
-TEXTS = [*ODD, *(prose(n, n) for n in (3, 40, 900, 6000)), prose(40, 40)]
+SPECIAL = ["a <|endoftext|> b", "x<|endoftext|>y, z <|endoftext|>", "<|endoftext|>", "a  <|endoftext|>  b\n<|startoftext|> c", "e <|endoftext|> <|endoftext|>"]
+TEXTS = [*ODD, *SPECIAL, *(prose(n, n) for n in (3, 40, 900, 6000)), prose(40, 40)]
 
 
 def plain_ids(name, texts):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 

@@ -31,14 +31,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordEncoder:
-    """Encodes texts with a file of the ``tokenizers`` library, without special
-    tokens; their strings in a text are ordinary text."""
+    """Encodes texts with a file of the ``tokenizers`` library, without adding special
+    tokens; where a text itself holds the string of one, it gets that token's id."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        special = [re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(special) or r"(?!)")
         self._space = " " if self._encode([" a"]) != self._encode(["a"]) else ""
         self._marks = dict(zip(",.", self._encode([",", "."])))
         feed = self._tokenizer.encode("\n", add_special_tokens=False).ids
@@ -53,8 +54,9 @@ class WordEncoder:
 
     def _encode_words(self, words: set[str]) -> dict[str, bytes]:
         """The ids of each word as it stands after a space. Visible words are
-        encoded many at a time: a line feed is a token of its own between them."""
-        joined = [word for word in words if word and word.isprintable()] if self._feed is not None else []
+        encoded many at a time: a line feed is a token of its own between them, but not
+        next to a special token."""
+        joined = [word for word in words if word and word.isprintable() and not self._special.search(word)] if self._feed is not None else []
         alone = list(words.difference(joined))
         found = dict(zip(alone, self._encode([self._space + word for word in alone])))
         groups = [joined[i : i + TOGETHER] for i in range(0, len(joined), TOGETHER)]
