@@ -77,3 +77,9 @@ def test_records_round_trip(spark, tmp_path):
         token_records.read_at(data[: r.offset + 14] + b"?" + data[r.offset + 15 :], r.offset)
     with pytest.raises(ValueError):
         token_records.read_at(data[:-3], r.offset if after == len(data) else 0) and token_records.read_at(data[:5], 0)
+
+
+def test_ids_too_large_for_their_width_are_refused():
+    assert token_records.read_at(token_records.frame(3, np.array([65_535], np.uint32), 2) + token_records.END, 0)[1].tolist() == [65_535]
+    with pytest.raises(ValueError):
+        token_records.frame(3, np.array([1, 65_536], np.uint32), 2)

@@ -49,6 +49,9 @@ def masked_crc(data: bytes) -> int:
 
 
 def frame(doc_id: int, ids: np.ndarray, width: int) -> bytes:
+    """One record. Raises ValueError if an id needs more than ``width`` bytes."""
+    if ids.size and int(ids.max()) >> (8 * width):
+        raise ValueError(f"id {ids.max()} doesn't fit into {width} bytes")
     body = _BODY.pack(doc_id, width) + ids.astype(f"<u{width}").tobytes()
     length = struct.pack("<Q", len(body))
     return length + _SUM.pack(masked_crc(length)) + body + _SUM.pack(masked_crc(body))
