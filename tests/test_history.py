@@ -69,3 +69,25 @@ def test_incremental_merge_equals_rebuild(spark, sf0001):
     merged = incremental.stage_incremental_merge(spark, sf0001).select(*columns).collect()
     rebuilt = stage.stage_rebuild_clientes(spark, sf0001).select(*columns).collect()
     assert sorted(map(tuple, merged), key=repr) == sorted(map(tuple, rebuilt), key=repr)
+
+
+def test_late_events_are_counted_from_feeds_judged_once(spark, tmp_path):
+    import datetime as dt
+
+    from tidemark.sources import feeds as sources
+
+    def customer(number, day, event):  # made-up rows
+        return (f"in/{day}/a.xlsx", number, "7", "Ana", "a@example.com", "000.000.007-00", "1990-01-01", "ativo", event, None, day)
+
+    def address(number, day, event, owner="7"):
+        return (f"in/{day}/a.xlsx", number, "1", owner, "01310-100", "Rua A", "1", "Centro", "Cidade", "SP", event, None, day)
+
+    first, second = dt.date(2026, 1, 12), dt.date(2026, 1, 13)
+    customers = [customer(1, first, f"{first} 12:00:00"), customer(1, second, f"{first} 08:30:00"), customer(1, second, f"{first} 08:30:00")]
+    addresses = [address(1, first, f"{first} 12:00:00"), address(1, second, f"{first} 11:00:00"), address(2, second, f"{first} 01:00:00", "8")]
+    for entity, rows in (("clientes", customers), ("enderecos", addresses)):
+        spark.createDataFrame(rows, sources.SCHEMAS[entity]).write.parquet(str(tmp_path / f"{entity}.parquet"))
+    counts = history.late_event_counts(spark, str(tmp_path))
+    assert not [f for f in counts.inputFiles() if str(tmp_path) in f]  # only the stored events are read more than once
+    assert sorted(map(tuple, counts.collect())) == [
+        ("clientes", first, 1, 0, None), ("clientes", second, 1, 1, 3), ("enderecos", first, 1, 0, None), ("enderecos", second, 1, 1, 1)]

@@ -12,10 +12,14 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators import presets
 from tidemark.operators.latest import latest_per_key
 from tidemark.operators.sequence import with_last_known, with_neighbours
+from tidemark.operators.validate import passing
 from tidemark.plans.stage import valid_feeds
-from tidemark.plans.validation import clientes_valid_standard
+from tidemark.plans.validation import clientes_valid_standard, customer_keys_of, judged_clientes, valid_clientes_of
+from tidemark.sources import feeds
+from tidemark.workspace import stored
 
 ORDER = ["data_evento", "data_processamento", "arquivo", "linha_arquivo"]
 DAY = "data_processamento"
@@ -123,8 +127,13 @@ def late_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows are first reduced to the newest event per (key, day); the running
     maximum over earlier days is a window per key over those per-day rows
     only, so a hot key contributes one row per day to it.
+
+    Each feed is judged once: the few columns of its valid events that count here
+    are stored, and the owners of addresses are looked up among them.
     """
-    valid_c, valid_e = valid_feeds(spark, data_dir)
+    valid_c = stored(valid_clientes_of(judged_clientes(spark, data_dir)).select("id_cliente", DAY, "data_evento"), "valid-events")
+    judged_e = presets.judge_enderecos(feeds.enderecos(spark, data_dir), customer_keys_of(valid_c))
+    valid_e = stored(passing(judged_e, ["id_endereco", DAY, "data_evento"]), "valid-events")
     out = None
     for entity, df, key in (("clientes", valid_c, "id_cliente"), ("enderecos", valid_e, "id_endereco")):
         per_day = df.groupBy(key, DAY).agg(F.max("data_evento").alias("_day_max"))
