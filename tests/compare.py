@@ -7,11 +7,12 @@ import os
 import duckdb
 
 
-def duckdb_rows(data_dir: str, sql: str, tables=("clientes", "enderecos")):
+def duckdb_rows(data_dir: str, sql: str, tables=("clientes", "enderecos", "cadastros", "revisoes")):
     con = duckdb.connect()
     for t in tables:
         path = os.path.join(data_dir, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
     return cols, rel.fetchall()
