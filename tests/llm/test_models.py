@@ -91,3 +91,33 @@ def test_passages_behind_an_edited_version(spark):
     for i in range(40):
         assert [(p.start, p.end) for p in rows[30 + i].passages] == [(30, 90)]
         assert rows[30 + i].first_other == 30 + (i + 20) % 40
+
+
+def test_passages_hidden_by_earlier_documents(spark, monkeypatch):
+    # Earlier documents hold the passage with too many edits, but with the same words around most places.
+    passage = prose(60, 800).split()
+    hiding = [" ".join(w if i % 12 != k else f"other{k}" for i, w in enumerate(passage)) for k in range(12)]
+    late = passage.copy()
+    late[30] = "late"
+    texts = [*hiding, *(" ".join([*(f"{i}before{k}" for k in range(30)), *(late if i == 7 else passage), *(f"{i}after{k}" for k in range(30))]) for i in range(8))]
+    for together in (100, 3):  # all with each other, and by way of the first ones
+        monkeypatch.setattr(passages, "TOGETHER", together)
+        rows = {r.doc_id: r for r in passages.repeated_passages(table(spark, [*texts, texts[-1], texts[-1]])).collect()}
+        assert [rows[10 + i].repeated_words for i in range(12)] == [0] * 12
+        assert [([(p.start, p.end) for p in rows[22 + i].passages], rows[22 + i].first_other) for i in range(7)] == [([(30, 90)], 22 + (i == 0)) for i in range(7)]
+        assert [([(p.start, p.end) for p in rows[i].passages], rows[i].first_other) for i in (29, 30, 31)] == [([(0, 120)], 22)] * 3
+
+
+def test_edited_passages_hidden_by_their_halves(spark, monkeypatch):
+    # Earlier documents hold one half of a passage each, with the same words around most places.
+    def around(name, words):
+        return " ".join([*(f"{name}before{k}" for k in range(30)), *words, *(f"{name}after{k}" for k in range(30))])
+
+    whole = [prose(60, 800 + j).split() for j in range(5)]
+    halves = [around(f"{j}half{i}", p[:30] if i % 2 else p[31:]) for j, p in enumerate(whole) for i in range(16)]
+    pairs = [around(f"{j}{name}", [*p[:30], word or p[30], *p[31:]]) for j, p in enumerate(whole) for name, word in (("a", None), ("b", "late"))]
+    for together in (100, 3):  # all with each other, and by way of the first ones
+        monkeypatch.setattr(passages, "TOGETHER", together)
+        rows = {r.doc_id: r for r in passages.repeated_passages(table(spark, halves + pairs)).collect()}
+        assert not any(rows[10 + i].repeated_words for i in range(80))
+        assert [([(p.start, p.end) for p in rows[90 + i].passages], rows[90 + i].first_other) for i in range(10)] == [([(30, 90)], 90 + (i ^ 1)) for i in range(10)]
