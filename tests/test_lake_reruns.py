@@ -172,3 +172,14 @@ def test_full_refresh_joins_feeds_and_workbooks_in_one_batch(spark):
     refresh.run_full_refresh_all(spark, clientes, enderecos, files.where("id_planilha = 3"), roots[0])
     refresh.run_full_refresh(spark, clientes, enderecos, roots[1])
     assert layers_of(spark, roots[0]) == layers_of(spark, roots[1])
+
+
+def test_repeated_source_rows_count_once(spark, monkeypatch):
+    monkeypatch.setattr(ingestion, "ROWS_AT_ONCE", 2)  # several tasks write the day
+    root = new_run_dir(spark, "test-lake")
+    shouted = (*customer(5)[:7], "ATIVO", *customer(5)[8:])  # another row, though it reads the same once typed
+    customers = [*(customer(n) for n in (1, 2, 3, 4000, 5)), shouted, customer(6, email="broken")]
+    [summary] = ingest(spark, root, customers * 3, [address(1), address(2, owner="8")] * 2)
+    assert tuple(summary) == (DAY, 6, 1, 1, 1)
+    assert layers.read_raw(spark, layers.layer_path(root, "raw", "clientes"), "clientes").count() == 6
+    assert layers.read_rejection_log(spark, layers.layer_path(root, "logs")).count() == 2

@@ -33,7 +33,7 @@ def lake_database_catalog(spark: SparkSession, data_dir: str, database: str = "t
     """Refresh a whole lake, register its tables in ``database`` and list each
     with its rows and its partitions (0 for an unpartitioned table)."""
     root = new_run_dir(spark, "lake-catalog")
-    run_full_refresh(spark, feeds.clientes(spark, data_dir), feeds.enderecos(spark, data_dir), root)
+    run_full_refresh(spark, *feeds.source_rows(spark, data_dir), root)
     listed = []
     for name, partition in register_lake(spark, root, database).items():
         # Rows without a value share one partition, which a distinct count leaves out.

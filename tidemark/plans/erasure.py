@@ -79,6 +79,6 @@ def erase_inactive_customers(spark: SparkSession, data_dir: str, cutoff: dt.date
     """Build a lake from the feeds, erase who has been inactive since before ``cutoff``
     and count what was removed."""
     root = new_run_dir(spark, "lake-erased")
-    rows = {"clientes": feeds.clientes(spark, data_dir), "enderecos": feeds.enderecos(spark, data_dir)}
+    rows = dict(zip(feeds.SCHEMAS, feeds.source_rows(spark, data_dir)))
     refresh.run_full_refresh(spark, rows["clientes"], rows["enderecos"], root)
     return erase_inactive(spark, root, rows, cutoff, "inactive")

@@ -122,7 +122,7 @@ def compact_stage(spark: SparkSession, root: str) -> None:
 def prepared_lake(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
     """Ingest the feeds into the lake at ``root``, a fresh one by default."""
     root = root or new_run_dir(spark, "lake-incremental")
-    ingestion.ingest_standard(feeds.clientes(spark, data_dir), feeds.enderecos(spark, data_dir), root)
+    ingestion.ingest_standard(*feeds.source_rows(spark, data_dir), root)
     return root
 
 

@@ -80,7 +80,7 @@ def raw_partition_publish(spark: SparkSession, data_dir: str, day: dt.date | str
     """Ingest the feeds, publish one day to a second location and return the
     customer rows readable there."""
     source = new_run_dir(spark, "lake")
-    ingestion.ingest_standard(feeds.clientes(spark, data_dir), feeds.enderecos(spark, data_dir), source)
+    ingestion.ingest_standard(*feeds.source_rows(spark, data_dir), source)
     target = new_run_dir(spark, "published")
     publish_day(spark, source, target, day)
     return layers.read_raw(spark, layers.layer_path(target, "raw", "clientes"), "clientes").select(*CLIENTES_COLUMNS)

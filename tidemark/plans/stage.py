@@ -70,7 +70,7 @@ def rebuild_stage(spark: SparkSession, root: str, updated_at: Column | None = No
 
 def _rebuilt(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     root = new_run_dir(spark, "lake")
-    ingestion.ingest_standard(feeds.clientes(spark, data_dir), feeds.enderecos(spark, data_dir), root)
+    ingestion.ingest_standard(*feeds.source_rows(spark, data_dir), root)
     rebuild_stage(spark, root)
     columns = STAGE_CLIENTES_COLUMNS if entity == "clientes" else STAGE_ENDERECOS_COLUMNS
     return layers.read_table(spark, layers.layer_path(root, "stage", entity)).select(*columns)
