@@ -11,7 +11,7 @@ from tests.xlsx_builder import Inline, build
 from tidemark.plans import ingestion, mart, refresh
 from tidemark.plans.workbooks import ingest_workbooks
 from tidemark.sources import feeds, layers, xlsx
-from tidemark.streaming.lake import rejection_counts, run_feed_stream, update_rejection_counts
+from tidemark.streaming.lake import current_state_counts, process_batch, rejection_counts, run_feed_stream, update_rejection_counts
 from tidemark.streaming.workbooks import DELIVERY_SCHEMA
 from tidemark.workspace import new_run_dir
 
@@ -183,3 +183,17 @@ def test_repeated_source_rows_count_once(spark, monkeypatch):
     assert tuple(summary) == (DAY, 6, 1, 1, 1)
     assert layers.read_raw(spark, layers.layer_path(root, "raw", "clientes"), "clientes").count() == 6
     assert layers.read_rejection_log(spark, layers.layer_path(root, "logs")).count() == 2
+
+
+def test_state_counts_come_from_the_snapshots(spark):
+    def batch(customers, addresses):
+        parts = zip(feeds.SCHEMAS.items(), (customers, addresses))
+        clientes, enderecos = (feeds.packed(spark.createDataFrame(rows, schema), entity).withColumn("entidade", F.lit(entity)) for (entity, schema), rows in parts)
+        return clientes.unionByName(enderecos, allowMissingColumns=True)
+
+    root = new_run_dir(spark, "test-batch")
+    process_batch(root, batch([customer(1)], [address(1)]), 0)
+    wrong = spark.createDataFrame([("SP", 5, 5)], "estado string, clientes long, enderecos long")  # made up for this test
+    layers.write_table(wrong, layers.layer_path(root, "state_counts", "batch=0"))
+    process_batch(root, batch([customer(2, key="8")], []), 1)
+    assert {tuple(r) for r in current_state_counts(spark, root).collect()} == {("SP", 1, 1), (None, 1, 0)}

@@ -13,13 +13,12 @@ handled by one query. Every micro-batch (``foreachBatch``):
 3. upserts the valid rows of those days into new versions of both snapshots
    (``stage_versions/<entity>/batch=<id>/``) with the snapshot tie order, so
    a late event is never dropped and only wins when it is newer;
-4. updates the active customers and addresses per state by the change of the
-   affected customers only.
+4. counts the active customers and addresses per state in the new snapshots.
 
 A marker per finished batch (``batches/<id>.done``) names the current
 versions; the stream's checkpoint makes a restart resume after the last
 committed batch. Re-delivered files bring rows already landed, which the
-distinct over source rows removes.
+ingestion counts once.
 """
 
 from __future__ import annotations
@@ -57,23 +56,6 @@ def merge_snapshot(previous: DataFrame | None, new_rows: DataFrame, key: str, st
     ).drop("_stored")
 
 
-def affected_customers(old_c: DataFrame | None, new_c: DataFrame, old_e: DataFrame | None, new_e: DataFrame) -> DataFrame:
-    """Customers whose snapshot row changed, or who are named by an address
-    row that changed, before or after the change."""
-    def changed(old, new, key):
-        if old is None:
-            return new
-        return new.join(old.select(key, "arquivo", "linha_arquivo", DAY), [key, "arquivo", "linha_arquivo", DAY], "left_anti")
-    c = changed(old_c, new_c, "id_cliente").select("id_cliente")
-    moved = changed(old_e, new_e, "id_endereco")
-    e_new = moved.select("id_cliente")
-    ids = c.unionAll(e_new)
-    if old_e is not None:
-        e_old = old_e.join(moved.select("id_endereco"), "id_endereco", "left_semi").select("id_cliente")
-        ids = ids.unionAll(e_old)
-    return ids.where(F.col("id_cliente").isNotNull()).distinct()
-
-
 def feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Both feeds from ``landing/clientes`` and ``landing/enderecos`` as one
     stream, tagged with ``entidade``. Files are taken in arrival order."""
@@ -104,17 +86,20 @@ def _latest_version(spark: SparkSession, root: str, before: int) -> int | None:
 def _landed(spark: SparkSession, root: str, entity: str, days: list[dt.date]) -> DataFrame:
     base = layers.layer_path(root, "landed", entity)
     rows = spark.read.schema(T.StructType([*feeds.SCHEMAS[entity], T.StructField(feeds.OTHERS, T.StringType())])).option("basePath", base).parquet(base)
-    return feeds.distinct_source_rows(feeds.unpacked(rows.where(F.col(DAY).isin(days)).select(*FEED_COLUMNS[entity], feeds.OTHERS), entity))
+    return feeds.unpacked(rows.where(F.col(DAY).isin(days)).select(*FEED_COLUMNS[entity], feeds.OTHERS), entity)
 
 
 def process_batch(root: str, batch: DataFrame, batch_id: int) -> None:
     spark = batch.sparkSession
+    found = []
     for entity in ("clientes", "enderecos"):
-        batch.where(F.col("entidade") == entity).select(*FEED_COLUMNS[entity], feeds.OTHERS).write.mode("overwrite") \
-            .partitionBy(DAY).parquet(layers.layer_path(root, "landed", entity, f"batch={batch_id}"))
+        landed = layers.layer_path(root, "landed", entity, f"batch={batch_id}")
+        batch.where(F.col("entidade") == entity).select(*FEED_COLUMNS[entity], feeds.OTHERS).write.mode("overwrite").partitionBy(DAY).parquet(landed)
+        found.append(spark.read.schema(T.StructType([T.StructField(DAY, T.DateType())])).parquet(landed))
     # The days one batch touches are few (files arrive by day). As a list of
-    # values they prune the day folders that each step reads.
-    days = sorted(r[0] for r in batch.select(DAY).distinct().collect())
+    # values they prune the day folders that each step reads. The landed folders
+    # tell them; the batch itself would read all its files again.
+    days = sorted(r[0] for r in found[0].unionAll(found[1]).distinct().collect())
     if not days:
         markers.mark_name(spark, layers.layer_path(root, "batches"), str(batch_id))
         return
@@ -134,7 +119,7 @@ def process_batch(root: str, batch: DataFrame, batch_id: int) -> None:
         layers.write_table(merged, path)
         new_versions[entity] = spark.read.parquet(path)
 
-    update_state_counts(spark, root, batch_id, previous, new_versions)
+    update_state_counts(spark, root, batch_id, new_versions)
     markers.mark_name(spark, layers.layer_path(root, "batches"), str(batch_id))
 
 
@@ -148,41 +133,14 @@ def update_rejection_counts(spark: SparkSession, root: str, days: list[dt.date])
     layers.empty_day_partitions(spark, path, [f"{DAY}={d.isoformat()}" for d in days if d not in left], counts.drop(DAY).schema)
 
 
-def _contribution(mart_rows: DataFrame) -> DataFrame:
-    return mart_rows.groupBy("estado").agg(
+def update_state_counts(spark: SparkSession, root: str, batch_id: int, snapshots: dict[str, DataFrame],
+                        as_of: dt.date | str = "2026-04-01") -> None:
+    """Count the active customers and their addresses per state from the new snapshots. That
+    joins four narrow columns once; telling first whom the batch affected would compare the
+    snapshots with the previous ones and then join both pairs."""
+    counts = build_mart(snapshots["clientes"], snapshots["enderecos"], as_of).groupBy("estado").agg(
         F.count_distinct("id_cliente").alias("clientes"), F.count("id_endereco").alias("enderecos")
     )
-
-
-def update_state_counts(spark: SparkSession, root: str, batch_id: int, previous: int | None,
-                        new_versions: dict[str, DataFrame], as_of: dt.date | str = "2026-04-01") -> None:
-    """New per-state counts = previous counts - old contribution of the
-    affected customers + their new contribution. A customer counts once per
-    state it has mart rows in, so contributions are taken per customer set
-    and never double count."""
-    new_c, new_e = new_versions["clientes"], new_versions["enderecos"]
-    old_c = old_e = None
-    if previous is not None:
-        old_c = spark.read.parquet(layers.layer_path(root, "stage_versions", "clientes", f"batch={previous}"))
-        old_e = spark.read.parquet(layers.layer_path(root, "stage_versions", "enderecos", f"batch={previous}"))
-    affected = affected_customers(old_c, new_c, old_e, new_e)
-
-    def rows_of(c, e):
-        return build_mart(c.join(affected, "id_cliente", "left_semi"), e.join(affected, "id_cliente", "left_semi"), as_of)
-
-    delta = _contribution(rows_of(new_c, new_e)).select("estado", "clientes", "enderecos")
-    if old_c is not None:
-        gone = _contribution(rows_of(old_c, old_e)).select(
-            "estado", (-F.col("clientes")).alias("clientes"), (-F.col("enderecos")).alias("enderecos")
-        )
-        delta = delta.unionAll(gone)
-    parts = [delta]
-    if previous is not None:
-        parts.append(spark.read.parquet(layers.layer_path(root, "state_counts", f"batch={previous}")))
-    total = parts[0] if len(parts) == 1 else parts[1].unionAll(parts[0])
-    counts = total.groupBy("estado").agg(
-        F.sum("clientes").cast("bigint").alias("clientes"), F.sum("enderecos").cast("bigint").alias("enderecos")
-    ).where(F.col("clientes") > 0)
     layers.write_table(counts, layers.layer_path(root, "state_counts", f"batch={batch_id}"))
 
 
