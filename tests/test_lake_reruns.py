@@ -197,3 +197,10 @@ def test_state_counts_come_from_the_snapshots(spark):
     layers.write_table(wrong, layers.layer_path(root, "state_counts", "batch=0"))
     process_batch(root, batch([customer(2, key="8")], []), 1)
     assert {tuple(r) for r in current_state_counts(spark, root).collect()} == {("SP", 1, 1), (None, 1, 0)}
+
+
+def test_lake_tables_are_packed_closely(spark):
+    root = new_run_dir(spark, "test-lake")
+    ingest(spark, root, [customer(1)], [address(1)])
+    [name] = spark.read.parquet(layers.layer_path(root, "raw", "clientes")).inputFiles()
+    assert name.endswith(".zstd.parquet")

@@ -69,6 +69,10 @@ REJECTION_SCHEMA = T.StructType([
 ])
 
 
+#: Tables are written once and read often, so they are packed closer than by default.
+WRITER_OPTIONS = {"parquet": {"compression": "zstd"}}
+
+
 def layer_path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
@@ -78,7 +82,7 @@ def replace_day_partitions(df: DataFrame, path: str, fmt: str = "parquet", parti
     """Write ``df`` partitioned by day, replacing only the days it contains. Without
     ``gather`` its rows are written where they are, for frames that hold each day in few partitions."""
     (
-        (df.hint("rebalance", *partition_by) if gather else df).write.format(fmt)
+        (df.hint("rebalance", *partition_by) if gather else df).write.format(fmt).options(**WRITER_OPTIONS.get(fmt, {}))
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -130,7 +134,7 @@ def read_raw(spark: SparkSession, path: str, entity: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace a whole table (snapshots and marts)."""
-    df.write.format(fmt).mode("overwrite").save(path)
+    df.write.format(fmt).options(**WRITER_OPTIONS.get(fmt, {})).mode("overwrite").save(path)
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
