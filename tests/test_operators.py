@@ -3,12 +3,15 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tidemark.operators import presets
 from tidemark.operators.components import connected_components
 from tidemark.operators.latest import latest_per_key
 from tidemark.operators.sequence import with_neighbours
+from tidemark.sources import feeds
 
 
 def history_rows(seed=7, keys=30, hot_rows=400):
@@ -113,3 +116,13 @@ def test_components_equal_union_find(spark):
     df = spark.createDataFrame(edges, "node long, token string")
     got = {r.node: (r.component, r.size) for r in connected_components(df).collect()}
     assert got == union_find([(n, t) for n, t in edges if t is not None])
+
+
+@pytest.mark.parametrize("entity", ["clientes", "enderecos"])
+def test_judging_does_not_parse_values_again(spark, entity):
+    rows = spark.range(3).select(*(F.col("id").cast(f.dataType if f.name == "linha_arquivo" else "string").alias(f.name) for f in feeds.SCHEMAS[entity]))
+    keys = rows.select("data_processamento", F.col("linha_arquivo").alias("id_cliente"))
+    judged = presets.judge_clientes(rows) if entity == "clientes" else presets.judge_enderecos(rows, keys)
+    plan = judged._jdf.queryExecution().optimizedPlan().toString()
+    judging, _, parsing = plan.partition("AS _failures")
+    assert "as timestamp_ntz" not in judging and "as timestamp_ntz" in parsing

@@ -47,9 +47,15 @@ def parse_datetime(c: Column | str) -> Column:
     Outer white space is removed and inner runs read as one space. Bare dates,
     a ``T`` separator, fractions of a second and trailing text give null.
     """
+    c = col_of(c)
+
+    def of_year(s: Column) -> Column:
+        return F.when(F.substring(s, 1, 4) != F.lit("0000"), s.try_cast("timestamp_ntz"))
+
+    # Only texts that are written otherwise have their white space looked at, which takes far longer.
+    pattern = DATE_PATTERN + " " + TIME_PATTERN
     s = collapse_space(c)
-    ok = full_match(s, DATE_PATTERN + " " + TIME_PATTERN) & (F.substring(s, 1, 4) != F.lit("0000"))
-    return F.when(ok, s.try_cast("timestamp_ntz"))
+    return F.when(full_match(c, pattern), of_year(c)).when(full_match(s, pattern), of_year(s))
 
 
 def parse_key(c: Column | str) -> Column:

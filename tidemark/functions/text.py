@@ -44,7 +44,9 @@ def collapse_space(c: Column | str) -> Column:
 def blank(c: Column | str) -> Column:
     """True for null, empty or white-space-only text. Never null."""
     c = col_of(c)
-    return c.isNull() | (strip(c) == F.lit(""))
+    # Nearly all texts begin with a visible ASCII character, which is told without stripping them.
+    visible = (c >= F.lit("!")) & (c < F.lit("\x7f"))
+    return c.isNull() | (~visible & (strip(c) == F.lit("")))
 
 
 def full_match(c: Column | str, pattern: str) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.parse import (
+    VALID_STATUSES,
     normalize_cep,
     normalize_status,
     normalize_uf,
@@ -20,8 +21,8 @@ from tidemark.functions.parse import (
     parse_key,
 )
 from tidemark.functions import rules
-from tidemark.functions.text import blank
-from tidemark.operators.validate import Check, annotate
+from tidemark.functions.text import blank, full_match
+from tidemark.operators.validate import Check, annotate, typed_form
 from tidemark.sources.feeds import CLIENTES_COLUMNS, ENDERECOS_COLUMNS, with_columns_of
 
 # Reason texts of the standard profile, as written to the rejection logs.
@@ -64,14 +65,15 @@ def _required(fields: list[str]) -> list[Check]:
 
 
 def clientes_standard_checks() -> list[Check]:
-    """Required fields, then CPF, e-mail, birth date, status, event time, key."""
+    """Required fields, then CPF, e-mail, birth date, status, event time, key.
+    They read the typed columns of ``clientes_typed``."""
     return _required(CLIENTES_REQUIRED) + [
         Check("cpf", ~rules.cpf_ok("cpf"), CPF_INVALID),
         Check("email", ~rules.email_ok("email"), EMAIL_INVALID),
-        Check("data_nascimento", ~rules.birth_date_ok("data_nascimento"), BIRTH_DATE_INVALID),
-        Check("status", ~rules.status_ok("status"), STATUS_INVALID),
-        Check("data_evento", ~rules.event_time_ok("data_evento"), EVENT_TIME_INVALID),
-        Check("id_cliente", ~blank("id_cliente") & ~rules.key_ok("id_cliente"), KEY_INVALID),
+        Check("data_nascimento", typed_form("data_nascimento").isNull(), BIRTH_DATE_INVALID),
+        Check("status", ~F.coalesce(typed_form("status").isin(*VALID_STATUSES), F.lit(False)), STATUS_INVALID),
+        Check("data_evento", typed_form("data_evento").isNull(), EVENT_TIME_INVALID),
+        Check("id_cliente", ~blank("id_cliente") & typed_form("id_cliente").isNull(), KEY_INVALID),
     ]
 
 
@@ -95,14 +97,15 @@ def enderecos_standard_checks() -> list[Check]:
     """Required fields, then CEP, state, owner, event time, key.
 
     The owner check reads ``_owner_known``, set by ``judge_enderecos`` from a
-    join with the batch's valid customer keys.
+    join with the batch's valid customer keys; others read the typed columns of
+    ``enderecos_typed``.
     """
     return _required(ENDERECOS_REQUIRED) + [
-        Check("cep", ~rules.cep_ok("cep"), CEP_INVALID),
-        Check("estado", ~rules.uf_ok("estado"), UF_INVALID),
+        Check("cep", typed_form("cep").isNull(), CEP_INVALID),
+        Check("estado", ~full_match(typed_form("estado"), rules.UF_PATTERN), UF_INVALID),
         Check("id_cliente", F.col(OWNER_KNOWN).isNull(), OWNER_UNKNOWN),
-        Check("data_evento", ~rules.event_time_ok("data_evento"), EVENT_TIME_INVALID),
-        Check("id_endereco", ~blank("id_endereco") & ~rules.key_ok("id_endereco"), KEY_INVALID),
+        Check("data_evento", typed_form("data_evento").isNull(), EVENT_TIME_INVALID),
+        Check("id_endereco", ~blank("id_endereco") & typed_form("id_endereco").isNull(), KEY_INVALID),
     ]
 
 

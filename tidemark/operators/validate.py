@@ -59,12 +59,16 @@ class Check:
 
 
 def annotate(df: DataFrame, checks: Sequence[Check], typed: Mapping[str, Column] | None = None) -> DataFrame:
-    """Attach ``_failures`` (array of campo/valor/motivo, in check order) and
-    the typed form of each column in ``typed`` as ``_typed_<name>``."""
-    out = df.withColumn(FAILURES, F.concat(*[c.failure() for c in checks]))
-    if typed:
-        out = out.withColumns({f"_typed_{k}": v for k, v in typed.items()})
-    return out
+    """Attach the typed form of each column in ``typed`` as ``_typed_<name>`` and
+    ``_failures`` (array of campo/valor/motivo, in check order). Checks may read the
+    typed columns (``typed_form``), so that no value is parsed once more to be judged."""
+    out = df.withColumns({f"_typed_{k}": v for k, v in typed.items()}) if typed else df
+    return out.withColumn(FAILURES, F.concat(*[c.failure() for c in checks]))
+
+
+def typed_form(column: str) -> Column:
+    """The typed form of a column, for checks on frames that ``annotate`` gives one."""
+    return F.col(f"_typed_{column}")
 
 
 def failure_records(
